@@ -53,11 +53,7 @@ def decode_entities(c: Column | str) -> Column:
 
 def accounting_number(c: Column | str, decimal_type: str = "decimal(18,1)") -> Column:
     """Accounting text to a decimal: '(95.1)' is -95.1, ',' separators are dropped, '-' is null."""
-    t = F.regexp_replace(strip_spaces(c), ",", "")
-    negative = t.rlike(r"^\(.*\)$")
-    body = F.when(negative, F.regexp_extract(t, r"^\((.*)\)$", 1)).otherwise(t)
-    body = strip_spaces(body)
-    signed = F.when(negative, F.concat(F.lit("-"), body)).otherwise(body)
-    return F.when((t == "-") | (t == ""), F.lit(None).cast(decimal_type)).otherwise(
-        F.when(body.rlike(r"^[+-]?\d+(\.\d+)?$"), signed.try_cast(decimal_type))
-    )
+    t = F.regexp_replace(_col(c), r"^[\s\u00a0]+|[\s\u00a0]+$|,", "")
+    inner = F.regexp_extract(t, r"^\(\s*(.*?)\s*\)$", 1)
+    number = F.when(t.startswith("("), F.concat(F.lit("-"), inner)).otherwise(t)
+    return F.when(number.rlike(r"^[+-]?\d+(\.\d+)?$"), number.try_cast(decimal_type))
