@@ -20,9 +20,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints and intermediate tables live below it so that they survive the loss of
     any executor. The setting must point at storage every node can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return ensure_checkpoint_dir(spark)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``checkpoint()`` has a folder, and return the checkpoint root.
+
+    The folder named by ``spark.checkpoint.dir`` is used when set. Only a local-mode session
+    (a single machine, as in tests) may fall back to a fresh temporary folder; on a cluster the
+    setting must name shared storage.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="snapline-checkpoint-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
