@@ -103,3 +103,18 @@ def validate_payload_shape(spark: SparkSession, root: str) -> DataFrame:
         funds,
     ]
     return reduce(DataFrame.unionByName, parts).where(F.col("reject_reason").isNotNull())
+
+
+def timestamp_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw event-time text across the feeds and the UTC instant it converts to."""
+    from snapline.functions.timestamps import parse_any_event_time
+
+    texts = [
+        read_landed(spark, root, "index_docs").select(F.col("data.last_update").alias("raw")),
+        read_landed(spark, root, "index_history_docs").select(F.explode("data.update_time").alias("raw")),
+        read_landed(spark, root, "category_docs").select(F.explode("data.last_updated").alias("raw")),
+        read_landed(spark, root, "news_articles").select(F.col("time_published").alias("raw")),
+    ]
+    raw = reduce(DataFrame.unionByName, texts).where(F.col("raw").isNotNull()).distinct()
+    parsed = parse_any_event_time("raw")
+    return raw.select("raw", parsed.alias("parsed"), parsed.isNotNull().alias("ok"))

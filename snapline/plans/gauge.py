@@ -101,10 +101,15 @@ def history_rows(docs: DataFrame) -> DataFrame:
     ).where(F.col("update_time").isNotNull())
 
 
+def history_readings(docs: DataFrame) -> DataFrame:
+    """Readings of history lists, one per time, latest landing winning."""
+    best = latest_landing_wins(history_rows(docs), ["update_time"])
+    return best.select("update_time", "value", "value_classification")
+
+
 def gauge_backfill_load(spark: SparkSession, root: str) -> DataFrame:
     """History lists as ``sentiment_gauge`` rows, one per day, latest landing winning."""
-    best = latest_landing_wins(history_rows(_docs(spark, root)), ["update_time"])
-    return best.select("update_time", "value", "value_classification")
+    return history_readings(_docs(spark, root))
 
 
 def gauge_newest_n(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
