@@ -122,7 +122,8 @@ def _flat(spark: SparkSession, root: str, which: str) -> DataFrame:
     return flat.withColumn("time_published", parse_news_time("time_published_text"))
 
 
-_ARTICLE_OUT = [
+def _article_out() -> list:
+    return [
     "item_id",
     F.col("ordinal").cast("int").alias("ordinal"),
     "title",
@@ -133,23 +134,23 @@ _ARTICLE_OUT = [
     "overall_sentiment_score",
     "overall_sentiment_label",
     "type",
-]
+    ]
 
 
 def flatten_news_topics(spark: SparkSession, root: str) -> DataFrame:
     """One row per article and topic, for every landed article; repeats stay."""
-    return _flat(spark, root, "topics").select(*_ARTICLE_OUT, "topic", "topic_relevance_score")
+    return _flat(spark, root, "topics").select(*_article_out(), "topic", "topic_relevance_score")
 
 
 def flatten_news_tickers(spark: SparkSession, root: str) -> DataFrame:
     """One row per article and ticker; scores stay text and the ticker's relevance is dropped."""
-    return _flat(spark, root, "tickers").select(*_ARTICLE_OUT, "ticker", "ticker_sentiment_score", "ticker_sentiment_label")
+    return _flat(spark, root, "tickers").select(*_article_out(), "ticker", "ticker_sentiment_score", "ticker_sentiment_label")
 
 
 def flatten_news(spark: SparkSession, root: str) -> DataFrame:
     """Topic rows then ticker rows of every article in one 15-column shape."""
     return _flat(spark, root, "both").select(
-        *_ARTICLE_OUT,
+        *_article_out(),
         "topic",
         "topic_relevance_score",
         "ticker",
