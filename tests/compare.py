@@ -37,7 +37,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):
@@ -61,9 +61,29 @@ def _norm(v):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        return (x is None, f"{x:.6g}")
+    return (x is None, str(x))
+
+
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_key(x) for x in r))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -78,7 +98,9 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     from collections import Counter
 
-    ca, cb = Counter(a), Counter(b)
+    a = [r for r in a if not any(_close(r, s) for s in b)]
+    b2 = [r for r in b if not any(_close(r, s) for s in a)]
+    ca, cb = Counter(a), Counter(b2)
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark-only {only_a}\nreference-only {only_b}"
