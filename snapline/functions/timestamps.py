@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: 'T' or one space between date and time, optional fraction,
 # then 'Z', a +hh:mm / -hh:mm offset, or no zone (read as UTC).
-_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 # The same with a mandatory zone.
-_ISO_ZONED = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})$"
+_ISO_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 # Compact news form yyyyMMdd'T'HHmmss, always UTC.
-_COMPACT = r"^(\d{8})T(\d{6})$"
-_CANONICAL = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+_COMPACT = r"^\d{8}T\d{6}$"
+# Canonical text parsed by Spark: 'T' separator, 1 to 9 fraction digits, explicit zone.
+_CANONICAL = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,18 +26,11 @@ def _col(c: Column | str) -> Column:
 
 
 def _iso(c: Column, pattern: str) -> Column:
-    frac = F.regexp_extract(c, pattern, 3)
-    zone = F.regexp_extract(c, pattern, 4)
-    canonical = F.concat(
-        F.regexp_extract(c, pattern, 1),
-        F.lit("T"),
-        F.regexp_extract(c, pattern, 2),
-        F.lit("."),
-        # Keep at most three fraction digits: truncating the digits floors to the millisecond.
-        F.rpad(F.substring(frac, 1, 3), 3, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(c.rlike(pattern), F.try_to_timestamp(canonical, F.lit(_CANONICAL)))
+    with_t = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    # No zone means UTC: append 'Z' when the text ends right after the seconds or fraction.
+    zoned = F.regexp_replace(with_t, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?)$", "$1Z")
+    parsed = F.try_to_timestamp(zoned, F.lit(_CANONICAL))
+    return F.when(c.rlike(pattern), F.date_trunc("millisecond", parsed))
 
 
 def parse_iso_instant(c: Column | str, require_zone: bool = False) -> Column:
@@ -46,8 +40,7 @@ def parse_iso_instant(c: Column | str, require_zone: bool = False) -> Column:
 
 
 def _compact(c: Column) -> Column:
-    stamp = F.concat(F.regexp_extract(c, _COMPACT, 1), F.regexp_extract(c, _COMPACT, 2), F.lit("+0000"))
-    return F.when(c.rlike(_COMPACT), F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmssXX")))
+    return F.when(c.rlike(_COMPACT), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssXXX")))
 
 
 def parse_news_time(c: Column | str, require_zone: bool = True) -> Column:

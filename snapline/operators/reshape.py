@@ -42,6 +42,7 @@ def index_snapshot_rows(docs: DataFrame, extra: list[str] | None = None) -> Data
         F.col("data.value").alias("index_value"),
         F.col("data.value_24h_percentage_change").alias("percent_change_24h"),
         F.col("data.last_update").alias("last_update_text"),
+        parse_iso_instant("data.last_update").alias("last_update"),
         F.posexplode("data.constituents").alias("ordinal", "c"),
     ).select(
         *LINEAGE,
@@ -55,7 +56,7 @@ def index_snapshot_rows(docs: DataFrame, extra: list[str] | None = None) -> Data
         "index_value",
         "percent_change_24h",
         "last_update_text",
-        parse_iso_instant("last_update_text").alias("last_update"),
+        "last_update",
     )
 
 
@@ -67,6 +68,7 @@ def index_history_rows(docs: DataFrame) -> DataFrame:
         "entry",
         F.col("s.value").alias("index_value"),
         F.col("s.update_time").alias("update_time_text"),
+        parse_iso_instant("s.update_time").alias("last_update"),
         F.posexplode("s.constituents").alias("ordinal", "c"),
     ).select(
         *LINEAGE,
@@ -79,7 +81,7 @@ def index_history_rows(docs: DataFrame) -> DataFrame:
         F.col("c.weight").alias("weight"),
         "index_value",
         "update_time_text",
-        parse_iso_instant("update_time_text").alias("last_update"),
+        "last_update",
     )
 
 
@@ -119,14 +121,20 @@ def _ticker_elements(tickers: Column) -> Column:
     )
 
 
-def news_element_rows(articles: DataFrame, which: str = "both", keep: list[str] | None = None) -> DataFrame:
+def news_element_rows(
+    articles: DataFrame, which: str = "both", keep: list[str] | None = None, zone_required: bool | None = None
+) -> DataFrame:
     """Flatten articles into one row per topic and/or ticker element.
 
     ``which`` is 'topics', 'tickers' or 'both'. With 'both', an article gives its topic rows then its
     ticker rows (their sum, never their product) and ``ordinal`` runs over both. Article fields are
-    kept as landed, plus ``time_published_text``; element fields stay text.
+    kept as landed, plus ``time_published_text``; element fields stay text. With ``zone_required``
+    set (True or False), ``time_published`` is parsed once per article, before the unnest.
     """
-    keep = keep or []
+    keep = list(keep or [])
+    if zone_required is not None:
+        articles = articles.withColumn("_time", parse_news_time("time_published", zone_required))
+        keep.append("_time")
     if which == "topics":
         elements = _topic_elements(F.col("topics"))
     elif which == "tickers":
@@ -138,15 +146,14 @@ def news_element_rows(articles: DataFrame, which: str = "both", keep: list[str]
         *NEWS_ARTICLE_FIELDS,
         F.posexplode(elements).alias("ordinal", "e"),
     )
-    return exploded.select(
+    out = exploded.select(
         *keep,
         "ordinal",
         *[c for c in NEWS_ARTICLE_FIELDS if c != "time_published"],
         F.col("time_published").alias("time_published_text"),
         F.col("e.*"),
     )
+    if zone_required is not None:
+        out = out.withColumnRenamed("_time", "time_published")
+    return out
 
-
-def with_news_time(df: DataFrame, require_zone: bool = True) -> DataFrame:
-    """Add ``time_published`` parsed from ``time_published_text``."""
-    return df.withColumn("time_published", parse_news_time("time_published_text", require_zone))

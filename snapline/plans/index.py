@@ -61,7 +61,8 @@ def flatten_index_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def constituent_rows(docs: DataFrame) -> DataFrame:
     """Flattened rows of accepted documents with lineage, before de-duplication."""
-    rows = index_snapshot_rows(accepted(docs))
+    stamped = accepted(docs).withColumn("snapshot_date", date_after("path", "index_daily_"))
+    rows = index_snapshot_rows(stamped, extra=["snapshot_date"])
     return rows.select(
         "doc_id",
         "path",
@@ -75,7 +76,7 @@ def constituent_rows(docs: DataFrame) -> DataFrame:
         "index_value",
         "percent_change_24h",
         "last_update",
-        date_after("path", "index_daily_").alias("snapshot_date"),
+        "snapshot_date",
     )
 
 

@@ -62,13 +62,11 @@ def page_articles(pages: DataFrame, articles: DataFrame, folder: str | None, ref
     return articles.join(p, "page_id")
 
 
-def _time_column(require_zone: bool) -> Column:
-    return parse_news_time("time_published_text", require_zone).alias("time_published")
-
-
 def warehouse_rows(page_rows: DataFrame) -> DataFrame:
     """Flatten page articles into ``news_sentiment`` rows with lineage, before de-duplication."""
-    flat = news_element_rows(page_rows, "both", keep=["page_id", "position", "modified_at", "page_path"])
+    flat = news_element_rows(
+        page_rows, "both", keep=["page_id", "position", "modified_at", "page_path"], zone_required=False
+    )
     return flat.select(
         "page_id",
         "position",
@@ -77,7 +75,7 @@ def warehouse_rows(page_rows: DataFrame) -> DataFrame:
         "ordinal",
         "title",
         "url",
-        _time_column(require_zone=False),
+        "time_published",
         "summary",
         "source",
         "overall_sentiment_score",
@@ -118,8 +116,7 @@ def news_backfill_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flat(spark: SparkSession, root: str, which: str) -> DataFrame:
-    flat = news_element_rows(_articles(spark, root), which, keep=["item_id"])
-    return flat.withColumn("time_published", parse_news_time("time_published_text"))
+    return news_element_rows(_articles(spark, root), which, keep=["item_id"], zone_required=True)
 
 
 def _article_out() -> list:
