@@ -12,7 +12,7 @@ WITH rows AS (
   QUALIFY row_number() OVER (PARTITION BY id, last_updated ORDER BY modified_at DESC, path DESC, doc_id DESC, ordinal) = 1
 ), agg AS (
   SELECT id, min(last_updated) AS first_seen, max(last_updated) AS last_seen,
-         arg_min(market_cap, last_updated) AS first_market_cap, arg_max(market_cap, last_updated) AS last_market_cap
+         arg_min_null(market_cap, last_updated) AS first_market_cap, arg_max_null(market_cap, last_updated) AS last_market_cap
   FROM obs WHERE last_updated IS NOT NULL GROUP BY id
 )
 SELECT *, CASE WHEN first_market_cap IS NOT NULL AND last_market_cap IS NOT NULL AND first_market_cap <> 0

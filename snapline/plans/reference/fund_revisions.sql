@@ -6,5 +6,5 @@ WITH el AS (
   QUALIFY row_number() OVER (PARTITION BY e.date, doc_id ORDER BY ordinal) = 1
 )
 SELECT date, count(DISTINCT v) AS versions,
-       arg_min(v, (modified_at, doc_id)) AS first_value, arg_max(v, (modified_at, doc_id)) AS final_value
+       arg_min_null(v, (modified_at, doc_id)) AS first_value, arg_max_null(v, (modified_at, doc_id)) AS final_value
 FROM per_doc GROUP BY date HAVING count(DISTINCT v) >= 2
