@@ -415,3 +415,37 @@ def flag_missing_fields(spark: SparkSession, root: str) -> DataFrame:
         "id",
         missing.alias("missing"),
     )
+
+
+def index_turnover_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Index churn per UTC day.
+
+    The turnover of a snapshot is half the sum, over coins in it or in the preceding snapshot, of
+    the absolute weight change (a coin absent on one side counts with weight 0, null weights count
+    as 0). Per day: the snapshots that have a predecessor, and their mean and greatest turnover.
+    """
+    rows = _snapshots(spark, root).select("coin_id", "last_update", F.coalesce("weight", F.lit(0.0)).alias("w"))
+    nb = neighbour_instants(rows, "last_update")
+    cur = rows.join(nb, "last_update")
+    other = rows.select(F.col("coin_id").alias("o_coin"), F.col("last_update").alias("o_time"), F.col("w").alias("o_w"))
+
+    def side(time_col: str) -> DataFrame:
+        c = cur.where(F.col(time_col).isNotNull())
+        return c.join(other, c["coin_id"].eqNullSafe(other["o_coin"]) & (c[time_col] == other["o_time"]), "left")
+
+    # Coins present at an instant, against the preceding instant (0 when absent there).
+    present = side("prev_last_update").select(
+        "last_update", F.abs(F.col("w") - F.coalesce("o_w", F.lit(0.0))).alias("d")
+    )
+    # Coins that left: present at the preceding instant, absent at the next one.
+    left = (
+        side("next_last_update")
+        .where(F.col("o_coin").isNull() & F.col("o_time").isNull())
+        .select(F.col("next_last_update").alias("last_update"), F.abs("w").alias("d"))
+    )
+    per_instant = present.unionByName(left).groupBy("last_update").agg((F.sum("d") / 2).alias("turnover"))
+    return per_instant.groupBy(utc_date("last_update").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg("turnover").alias("avg_turnover"),
+        F.max("turnover").alias("max_turnover"),
+    )
