@@ -14,6 +14,7 @@ from snapline.functions.timestamps import date_after, floor_millis, parse_iso_in
 from snapline.operators.dedup import first_per_key, landing_order, latest_landing_wins, null_safe_anti_join
 from snapline.operators.reshape import index_history_rows, index_snapshot_rows
 from snapline.operators.series import day_runs, neighbour_instants
+from snapline.session import materialize
 from snapline.sources.landed import read_landed
 
 CONSTITUENT_COLUMNS = ["coin_id", "coin_name", "symbol", "weight", "url", "index_value", "last_update"]
@@ -98,8 +99,12 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_weight_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Each coin's weight beside its weight at the immediately preceding snapshot instant."""
-    rows = _snapshots(spark, root).select("coin_id", "last_update", "weight")
+    """Each coin's weight beside its weight at the immediately preceding snapshot instant.
+
+    The de-duplicated snapshot rows feed three branches (rows, instants, previous rows), so they
+    are materialised once instead of being unnested and de-duplicated three times.
+    """
+    rows = materialize(_snapshots(spark, root).select("coin_id", "last_update", "weight"))
     return weight_changes(rows)
 
 
@@ -132,7 +137,7 @@ def weight_changes(rows: DataFrame) -> DataFrame:
 
 def index_membership_changes(spark: SparkSession, root: str) -> DataFrame:
     """Coins entering and leaving the index between consecutive snapshot instants."""
-    rows = _snapshots(spark, root).select("coin_id", "last_update")
+    rows = materialize(_snapshots(spark, root).select("coin_id", "last_update"))
     nb = neighbour_instants(rows, "last_update")
     cur = rows.join(nb, "last_update")
     members = rows.select(F.col("coin_id").alias("m_coin_id"), F.col("last_update").alias("m_last_update"))
@@ -424,7 +429,9 @@ def index_turnover_daily(spark: SparkSession, root: str) -> DataFrame:
     the absolute weight change (a coin absent on one side counts with weight 0, null weights count
     as 0). Per day: the snapshots that have a predecessor, and their mean and greatest turnover.
     """
-    rows = _snapshots(spark, root).select("coin_id", "last_update", F.coalesce("weight", F.lit(0.0)).alias("w"))
+    rows = materialize(
+        _snapshots(spark, root).select("coin_id", "last_update", F.coalesce("weight", F.lit(0.0)).alias("w"))
+    )
     nb = neighbour_instants(rows, "last_update")
     cur = rows.join(nb, "last_update")
     other = rows.select(F.col("coin_id").alias("o_coin"), F.col("last_update").alias("o_time"), F.col("w").alias("o_w"))

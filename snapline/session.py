@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -43,6 +44,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and return a DataFrame reading it back.
+
+    Used where one intermediate result feeds several branches of a plan, and before overwriting
+    files a plan reads. The rows are cached while the checkpoint is written, so they are computed
+    once; the returned DataFrame has no lineage to its inputs and survives executor loss.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/snapline/{name}/{uuid.uuid4().hex}"
