@@ -100,8 +100,10 @@ def latest_page_wins(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, NEWS_KEY, order)
 
 
-def news_table(pages: DataFrame, articles: DataFrame, folder: str | None, keep_lineage: bool = False) -> DataFrame:
-    best = latest_page_wins(warehouse_rows(page_articles(pages, articles, folder)))
+def news_table(
+    pages: DataFrame, articles: DataFrame, folder: str | None, keep_lineage: bool = False, refused_give_nothing: bool = True
+) -> DataFrame:
+    best = latest_page_wins(warehouse_rows(page_articles(pages, articles, folder, refused_give_nothing)))
     return best if keep_lineage else best.select(*NEWS_COLUMNS)
 
 
@@ -112,7 +114,7 @@ def daily_news_load(spark: SparkSession, root: str) -> DataFrame:
 
 def news_backfill_load(spark: SparkSession, root: str) -> DataFrame:
     """Backfill pages as ``news_sentiment`` rows; articles repeated across pages collapse to one."""
-    return news_table(_pages(spark, root), _articles(spark, root), HISTORICAL)
+    return news_table(_pages(spark, root), _articles(spark, root), HISTORICAL, refused_give_nothing=False)
 
 
 def _flat(spark: SparkSession, root: str, which: str) -> DataFrame:

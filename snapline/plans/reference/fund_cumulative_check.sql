@@ -9,7 +9,7 @@ WITH newest AS (
   SELECT try_strptime(date_text, '%Y-%m-%d')::DATE AS date, totalNetInflow, cumNetInflow FROM rows
 )
 SELECT date, totalNetInflow,
-       coalesce(sum(totalNetInflow) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS running_sum,
+       sum(totalNetInflow) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_sum,
        cumNetInflow,
-       cumNetInflow - coalesce(sum(totalNetInflow) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS diff
+       cumNetInflow - sum(totalNetInflow) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS diff
 FROM dated WHERE date IS NOT NULL
