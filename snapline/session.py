@@ -71,8 +71,19 @@ def builder(app_name: str = "snapline", master: str | None = None) -> SparkSessi
         b = b.master(master)
     return (
         b.config("spark.sql.session.timeZone", "UTC")
+        # Adaptive execution measures shuffle outputs at run time: it merges small partitions,
+        # splits skewed join partitions and turns a join into a broadcast only when the measured
+        # side is below the threshold.
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64m")
+        .config("spark.sql.files.maxPartitionBytes", "128m")
+        # Streaming state (per-url de-duplication) grows with the data: keep it in RocksDB.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
