@@ -85,3 +85,33 @@ def test_fund_flow_csv_files(spark, scratch):
     assert [r.Date for r in rows] == [dt.date(2024, 1, 11), dt.date(2024, 1, 17)]
     assert rows[0].ZBTC == Decimal("-136.2") and rows[0].MNTB is None and rows[1].Total == Decimal("0.0")
     assert rows[1].ZBTC is None
+
+
+def test_fund_flow_csv_lines_quoted_values_and_reordered_headers(spark, scratch):
+    from snapline.plans.funds import fund_flow_csv_load
+
+    funds = ["ZBTC", "QBIT", "NBTF", "ARBX", "HLDX", "MNTB", "CRST", "VLTB", "OBTC", "PBTC", "XBTW"]
+    a = "s3a://bucket/funds/csv/etf_flows_2024-01-18_a.csv"
+    b = "s3a://bucket/funds/csv/etf_flows_2024-01-19_b.csv"
+    # Made-up export lines: CR line ends, a quoted value with a thousands separator, a blank line,
+    # and a second file whose header lists the columns in another order.
+    lines = [
+        (1, a, 1, "Date," + ",".join(funds) + ",Total\r"),
+        (2, a, 2, '11 Jan 2024,"1,045.0",-,1.0,-,-,-,-,-,-,-,-,1046.0\r'),
+        (3, a, 3, "\r"),
+        (4, a, 4, "12 Jan 2024," + ",".join(["-"] * 11) + ",0.0\r"),
+        (5, b, 1, "Total,Date," + ",".join(reversed(funds))),
+        (6, b, 2, "-5.5,15 Jan 2024," + ",".join(["-"] * 10) + ",-5.5"),
+    ]
+    os.makedirs(f"{scratch}/landing")
+    spark.createDataFrame(lines, "line_id long, path string, line_no int, line string").write.parquet(
+        f"{scratch}/landing/fund_flow_csv.parquet"
+    )
+    rows = {(r.path, r.Date): r for r in fund_flow_csv_load(spark, f"{scratch}/landing").collect()}
+    assert len(rows) == 3
+    first = rows[(a, dt.date(2024, 1, 11))]
+    assert first.ZBTC == Decimal("1045.0") and first.QBIT is None and first.NBTF == Decimal("1.0")
+    assert first.Total == Decimal("1046.0")
+    assert rows[(a, dt.date(2024, 1, 12))].Total == Decimal("0.0")
+    reordered = rows[(b, dt.date(2024, 1, 15))]
+    assert reordered.ZBTC == Decimal("-5.5") and reordered.Total == Decimal("-5.5") and reordered.XBTW is None
