@@ -104,3 +104,13 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark-only {only_a}\nreference-only {only_b}"
+
+
+def table_folder(data_dir: str, name: str) -> str:
+    """A test-table folder; the small dirty copy ('odd') falls back to sf0.01 where it is absent."""
+    import os
+
+    path = f"{data_dir}/{name}"
+    if name == "odd" and not os.path.isdir(path):
+        return f"{data_dir}/sf0.01"
+    return path

@@ -15,14 +15,14 @@ import pytest
 from snapline.plans import index, news
 from snapline.plans.funds import fund_flow_html_load
 from snapline.sinks.files import read_csv, write_csv
-from tests.compare import duckdb_over
+from tests.compare import duckdb_over, table_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_index_history_bundle_round_trips_to_snapshots(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = table_folder(data_dir, folder)
     got = {r.week_start: (r.snapshot_count, json.loads(r.doc)) for r in index.index_history_bundle(spark, root).collect()}
     con = duckdb_over(root)
     expected = con.sql(
@@ -95,7 +95,7 @@ def _flow(text: str):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_fund_flow_html_matches_an_html_parser(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = table_folder(data_dir, folder)
     expected = []
     for row in pq.read_table(f"{root}/fund_flow_html.parquet").to_pylist():
         p = _FirstTbody()
@@ -113,7 +113,7 @@ def test_fund_flow_html_matches_an_html_parser(spark, data_dir, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approx_distinct_within_five_percent(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = table_folder(data_dir, folder)
     got = {(r.source, r.event_date): r.est_articles for r in news.approx_distinct_articles_by_source_day(spark, root).collect()}
     exact = duckdb_over(root).sql(
         """
@@ -133,7 +133,7 @@ def test_approx_distinct_within_five_percent(spark, data_dir, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approx_quantiles_within_rank_tolerance(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = table_folder(data_dir, folder)
     values = defaultdict(list)
     rows = duckdb_over(root).sql(
         """
@@ -161,7 +161,7 @@ def test_approx_quantiles_within_rank_tolerance(spark, data_dir, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_flatten_news_rows_equal_topics_plus_tickers(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
+    root = table_folder(data_dir, folder)
     total = duckdb_over(root).sql(
         "SELECT sum(coalesce(len(topics), 0) + coalesce(len(ticker_sentiment), 0)) FROM news_articles"
     ).fetchall()[0][0]
@@ -169,7 +169,7 @@ def test_flatten_news_rows_equal_topics_plus_tickers(spark, data_dir, folder):
 
 
 def test_news_csv_export_round_trips(spark, data_dir, scratch):
-    root = f"{data_dir}/odd"
+    root = table_folder(data_dir, "odd")
     df = news.news_csv_export(spark, root)
     path = f"{scratch}/news_csv"
     write_csv(df, path)
