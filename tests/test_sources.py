@@ -115,3 +115,38 @@ def test_fund_flow_csv_lines_quoted_values_and_reordered_headers(spark, scratch)
     assert rows[(a, dt.date(2024, 1, 12))].Total == Decimal("0.0")
     reordered = rows[(b, dt.date(2024, 1, 15))]
     assert reordered.ZBTC == Decimal("-5.5") and reordered.Total == Decimal("-5.5") and reordered.XBTW is None
+
+
+def test_listing_and_newest_file_per_feed(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from snapline.plans.files import list_files, newest_per_feed
+
+    os.makedirs(f"{scratch}/gauge")
+    times = {"a.json": 1_700_000_000, "b.json": 1_700_000_500, "c.json": 1_700_000_500, "skip.txt": 1_800_000_000}
+    for name, t in times.items():
+        open(f"{scratch}/gauge/{name}", "w").write("{}")
+        os.utime(f"{scratch}/gauge/{name}", (t, t))
+    files = list_files(spark, f"{scratch}/gauge", "*.json")
+    assert sorted(os.path.basename(r.path) for r in files.collect()) == ["a.json", "b.json", "c.json"]
+    manifest = files.select(F.lit("gauge").alias("feed"), F.lit(0).cast("long").alias("doc_id"), "path", "modificationTime")
+    newest = newest_per_feed(manifest).collect()
+    # Equal modification times: the greater path wins.
+    assert [os.path.basename(r.path) for r in newest] == ["c.json"]
+
+
+def test_weekly_bundles_are_written_one_document_per_week(spark, data_dir, scratch):
+    import glob
+
+    from snapline.plans import index, loads
+
+    root = f"{data_dir}/sf0.01"
+    loads.write_index_history_bundles(spark, root, f"{scratch}/bundles")
+    weeks = sorted(glob.glob(f"{scratch}/bundles/week_start=*"))
+    expected = {str(r.week_start): r.snapshot_count for r in index.index_history_bundle(spark, root).collect()}
+    assert len(weeks) == len(expected)
+    for week in weeks:
+        lines = [line for f in glob.glob(f"{week}/part-*") for line in open(f).read().splitlines() if line]
+        assert len(lines) == 1
+        doc = json.loads(lines[0])
+        assert list(doc) == ["data"] and len(doc["data"]) == expected[week.split("=")[1]]
