@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--root", required=True, help="folder holding the landing tables")
     daily.add_argument("--out", required=True, help="folder for lake, quarantine, exports and warehouse")
     daily.add_argument("--run-date", default=None, help="only landings of this run date (yyyy-MM-dd)")
-    back = sub.add_parser("backfill", help="index, gauge and news backfill loads")
+    back = sub.add_parser("backfill", help="index, gauge and news backfill loads and the fund CSV exports")
     back.add_argument("--root", required=True)
     back.add_argument("--out", required=True)
     stream = sub.add_parser("stream-index", help="merge newly landed index snapshots")
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
         targets = loads.Targets.under(spark, args.out)
         for job in (loads.load_index_backfill, loads.load_gauge_backfill, loads.load_news_backfill):
             print(job(spark, args.root, targets))
+        print(loads.load_fund_flow_csv(spark, args.root, targets))
     else:
         streams.index_stream_load(spark, args.source, args.target, args.checkpoint)
 
