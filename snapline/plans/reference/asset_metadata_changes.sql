@@ -19,7 +19,7 @@ WITH v AS (
          CASE WHEN json_type(r, '$."tag-names"') = 'ARRAY' THEN json_extract_string(r, '$."tag-names"[*]') END AS n,
          CASE WHEN json_type(r, '$."tag-groups"') = 'ARRAY' THEN json_extract_string(r, '$."tag-groups"[*]') END AS g,
          CASE WHEN regexp_full_match(json_extract_string(r, '$.date_added'), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-              THEN date_trunc('millisecond', timezone('UTC', try_cast(json_extract_string(r, '$.date_added') AS TIMESTAMPTZ))) END AS date_added
+              THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(json_extract_string(r, '$.date_added'), '(Z|[+-]\d{2}:\d{2})$') THEN json_extract_string(r, '$.date_added') ELSE json_extract_string(r, '$.date_added') || 'Z' END AS TIMESTAMPTZ))) END AS date_added
   FROM members
 ), recs AS (
   SELECT id, doc_id, modified_at, path, map_key, name, symbol, category, description, slug, logo, subreddit, notice,

@@ -8,7 +8,7 @@ WITH pages AS (
          coalesce(
            CASE WHEN regexp_full_match(time_published, '\d{8}T\d{6}') THEN try_strptime(time_published, '%Y%m%dT%H%M%S') END,
            CASE WHEN regexp_full_match(time_published, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
-                THEN timezone('UTC', try_cast(time_published AS TIMESTAMPTZ)) END) AS t
+                THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(time_published, '(Z|[+-]\d{2}:\d{2})$') THEN time_published ELSE time_published || 'Z' END AS TIMESTAMPTZ)) END) AS t
   FROM news_articles
 ), stats AS (
   SELECT p.page_id, p.run, p.page_no, min(a.t) AS oldest, max(a.t) AS newest

@@ -4,7 +4,7 @@ WITH span AS (
   FROM (
     SELECT doc_id,
            CAST(CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-                THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ)) END AS DATE) AS d
+                THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(t, '(Z|[+-]\d{2}:\d{2})$') THEN t ELSE t || 'Z' END AS TIMESTAMPTZ)) END AS DATE) AS d
     FROM (SELECT doc_id, unnest(data).update_time AS t FROM index_history_docs)
   ) WHERE d IS NOT NULL GROUP BY doc_id
 ), w AS (

@@ -5,7 +5,7 @@ WITH rows AS (
 ), typed AS (
   SELECT doc_id, path, modified_at, ordinal, e.id AS id, e.market_cap AS market_cap,
          CASE WHEN regexp_full_match(e.last_updated, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-              THEN date_trunc('millisecond', timezone('UTC', try_cast(e.last_updated AS TIMESTAMPTZ))) END AS last_updated
+              THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(e.last_updated, '(Z|[+-]\d{2}:\d{2})$') THEN e.last_updated ELSE e.last_updated || 'Z' END AS TIMESTAMPTZ))) END AS last_updated
   FROM rows
 ), obs AS (
   SELECT id, market_cap, last_updated FROM typed

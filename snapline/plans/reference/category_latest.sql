@@ -5,7 +5,7 @@ WITH rows AS (
 ), best AS (
   SELECT e.id AS id, e.name AS name, e.num_tokens AS num_tokens, e.market_cap AS market_cap, e.volume AS volume,
          CASE WHEN regexp_full_match(e.last_updated, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-              THEN date_trunc('millisecond', timezone('UTC', try_cast(e.last_updated AS TIMESTAMPTZ))) END AS last_updated
+              THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(e.last_updated, '(Z|[+-]\d{2}:\d{2})$') THEN e.last_updated ELSE e.last_updated || 'Z' END AS TIMESTAMPTZ))) END AS last_updated
   FROM rows
   QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY modified_at DESC, path DESC, doc_id DESC, ordinal) = 1
 ), seen AS (

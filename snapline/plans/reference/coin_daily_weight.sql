@@ -4,7 +4,7 @@ WITH rows AS (
          unnest(data.constituents) AS c,
          unnest(range(len(data.constituents))) AS ordinal,
          CASE WHEN regexp_full_match(data.last_update, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-              THEN date_trunc('millisecond', timezone('UTC', try_cast(data.last_update AS TIMESTAMPTZ))) END AS last_update
+              THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(data.last_update, '(Z|[+-]\d{2}:\d{2})$') THEN data.last_update ELSE data.last_update || 'Z' END AS TIMESTAMPTZ))) END AS last_update
   FROM index_docs
   WHERE data IS NOT NULL AND status.error_code = '0'
 ), base AS (

@@ -6,7 +6,7 @@ WITH rows AS (
   SELECT doc_id, path, modified_at, ordinal, e.id AS id, e.name AS name, e.title AS title, e.description AS description,
          e.num_tokens AS num_tokens, e.avg_price_change AS avg_price_change, e.market_cap AS market_cap, e.volume AS volume,
          CASE WHEN regexp_full_match(e.last_updated, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-              THEN date_trunc('millisecond', timezone('UTC', try_cast(e.last_updated AS TIMESTAMPTZ))) END AS last_updated,
+              THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(e.last_updated, '(Z|[+-]\d{2}:\d{2})$') THEN e.last_updated ELSE e.last_updated || 'Z' END AS TIMESTAMPTZ))) END AS last_updated,
          e.market_cap_change AS market_cap_change, e.volume_change AS volume_change
   FROM rows
 )

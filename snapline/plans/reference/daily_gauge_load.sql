@@ -20,7 +20,7 @@ WITH valid AS (
          json_extract_string(r, '$.value_classification') AS value_classification,
          CASE WHEN json_extract_string(r, '$.update_time') IS NOT NULL THEN
                 CASE WHEN regexp_full_match(json_extract_string(r, '$.update_time'), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-                     THEN date_trunc('millisecond', timezone('UTC', try_cast(json_extract_string(r, '$.update_time') AS TIMESTAMPTZ))) END
+                     THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(json_extract_string(r, '$.update_time'), '(Z|[+-]\d{2}:\d{2})$') THEN json_extract_string(r, '$.update_time') ELSE json_extract_string(r, '$.update_time') || 'Z' END AS TIMESTAMPTZ))) END
               WHEN regexp_full_match(json_extract_string(r, '$.timestamp'), '-?\d{1,12}')
                 THEN timezone('UTC', to_timestamp(CAST(json_extract_string(r, '$.timestamp') AS BIGINT)))
          END AS update_time

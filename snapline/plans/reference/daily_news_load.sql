@@ -19,7 +19,7 @@ WITH pages AS (
          coalesce(
            CASE WHEN regexp_full_match(time_published, '\d{8}T\d{6}') THEN try_strptime(time_published, '%Y%m%dT%H%M%S') END,
            CASE WHEN regexp_full_match(time_published, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-                THEN date_trunc('millisecond', timezone('UTC', try_cast(time_published AS TIMESTAMPTZ))) END) AS time_published,
+                THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(time_published, '(Z|[+-]\d{2}:\d{2})$') THEN time_published ELSE time_published || 'Z' END AS TIMESTAMPTZ))) END) AS time_published,
          summary, source, overall_sentiment_score, overall_sentiment_label, type, topic, topic_relevance_score, ticker,
          CASE WHEN regexp_full_match(trim(ticker_sentiment_score), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
               THEN TRY_CAST(trim(ticker_sentiment_score) AS DOUBLE) END AS ticker_sentiment_score,

@@ -3,7 +3,7 @@ WITH arts AS (
   SELECT *, coalesce(
            CASE WHEN regexp_full_match(time_published, '\d{8}T\d{6}') THEN try_strptime(time_published, '%Y%m%dT%H%M%S') END,
            CASE WHEN regexp_full_match(time_published, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
-                THEN date_trunc('millisecond', timezone('UTC', try_cast(time_published AS TIMESTAMPTZ))) END) AS t
+                THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(time_published, '(Z|[+-]\d{2}:\d{2})$') THEN time_published ELSE time_published || 'Z' END AS TIMESTAMPTZ))) END) AS t
   FROM news_articles
 )
 SELECT item_id, CAST(o AS INTEGER) AS ordinal, title, url, t AS time_published, summary, source, overall_sentiment_score,

@@ -4,7 +4,7 @@ WITH snaps AS (
 ), rows AS (
   SELECT doc_id, path, modified_at, entry, s.value AS index_value,
          CASE WHEN regexp_full_match(s.update_time, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-              THEN date_trunc('millisecond', timezone('UTC', try_cast(s.update_time AS TIMESTAMPTZ))) END AS last_update,
+              THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(s.update_time, '(Z|[+-]\d{2}:\d{2})$') THEN s.update_time ELSE s.update_time || 'Z' END AS TIMESTAMPTZ))) END AS last_update,
          unnest(s.constituents) AS c, unnest(range(len(s.constituents))) AS ordinal
   FROM snaps
 )

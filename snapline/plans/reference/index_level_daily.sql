@@ -2,7 +2,7 @@
 WITH snaps AS (
   SELECT data.value AS value,
          CASE WHEN regexp_full_match(data.last_update, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-              THEN date_trunc('millisecond', timezone('UTC', try_cast(data.last_update AS TIMESTAMPTZ))) END AS instant,
+              THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(data.last_update, '(Z|[+-]\d{2}:\d{2})$') THEN data.last_update ELSE data.last_update || 'Z' END AS TIMESTAMPTZ))) END AS instant,
          modified_at, path, doc_id
   FROM index_docs
   WHERE data IS NOT NULL AND status.error_code = '0' AND data.value IS NOT NULL

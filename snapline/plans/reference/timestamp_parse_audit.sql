@@ -7,7 +7,7 @@ WITH raw AS (
 ), parsed AS (
   SELECT raw, coalesce(
            CASE WHEN regexp_full_match(raw, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-                THEN date_trunc('millisecond', timezone('UTC', try_cast(raw AS TIMESTAMPTZ))) END,
+                THEN date_trunc('millisecond', timezone('UTC', try_cast(CASE WHEN regexp_matches(raw, '(Z|[+-]\d{2}:\d{2})$') THEN raw ELSE raw || 'Z' END AS TIMESTAMPTZ))) END,
            CASE WHEN regexp_full_match(raw, '\d{8}T\d{6}') THEN try_strptime(raw, '%Y%m%dT%H%M%S') END) AS parsed
   FROM raw WHERE raw IS NOT NULL
 )

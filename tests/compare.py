@@ -25,7 +25,8 @@ TABLES = [
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC zone on purpose: the reference statements must not depend on the session zone.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
