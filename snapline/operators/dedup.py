@@ -30,6 +30,22 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each group under ``order``, numbered 1..n in ``rank``.
+
+    With no group this is a global cap; Spark then keeps the top rows per partition before a
+    single final merge. Per group, a partial ``WindowGroupLimit`` trims each map task first.
+    """
+    if not group:
+        capped = df.orderBy(*order).limit(n)
+        w = Window.orderBy(*order)
+    else:
+        capped = df
+        w = Window.partitionBy(*[F.col(g) for g in group]).orderBy(*order)
+    ranked = capped.withColumn(rank, F.row_number().over(w).cast("int"))
+    return ranked.where(F.col(rank) <= n) if group else ranked
+
+
 def latest_landing_wins(df: DataFrame, keys: Sequence[str], ordinal: str | None = "ordinal") -> DataFrame:
     """One row per key: the row from the latest landing, then the first in array order."""
     return first_per_key(df, keys, landing_order(ordinal=ordinal))

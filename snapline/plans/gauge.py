@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapline.functions.bands import gauge_band, normalise_label
 from snapline.functions.timestamps import epoch_seconds_to_timestamp, parse_iso_instant, utc_date
-from snapline.operators.dedup import latest_landing_wins
+from snapline.operators.dedup import latest_landing_wins, top_n
 from snapline.sources.landed import read_landed
 from snapline.sources.payloads import gauge_records, gauge_rejection, with_envelope
 
@@ -114,9 +114,8 @@ def gauge_backfill_load(spark: SparkSession, root: str) -> DataFrame:
 
 def gauge_newest_n(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
     """The newest n readings, rank 1 the newest: the cap the history request applies."""
-    newest = daily_gauge_load(spark, root).orderBy(F.col("update_time").desc()).limit(n)
-    w = Window.orderBy(F.col("update_time").desc())
-    return newest.select(F.row_number().over(w).cast("int").alias("rank"), "update_time", "value", "value_classification")
+    newest = top_n(daily_gauge_load(spark, root), [], [F.col("update_time").desc()], n)
+    return newest.select("rank", "update_time", "value", "value_classification")
 
 
 def gauge_label_check(spark: SparkSession, root: str) -> DataFrame:

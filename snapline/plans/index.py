@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapline.functions.timestamps import date_after, floor_millis, parse_iso_instant, utc_date
-from snapline.operators.dedup import first_per_key, landing_order, latest_landing_wins, null_safe_anti_join
+from snapline.operators.dedup import first_per_key, landing_order, latest_landing_wins, null_safe_anti_join, top_n
 from snapline.operators.reshape import index_history_rows, index_snapshot_rows
 from snapline.operators.series import day_runs, neighbour_instants
 from snapline.session import materialize
@@ -185,12 +185,8 @@ def coin_daily_weight(spark: SparkSession, root: str) -> DataFrame:
 def coin_top_k_daily(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k heaviest coins of each day by average weight (ties to the smaller coin id)."""
     daily = coin_daily_weight(spark, root)
-    w = Window.partitionBy("event_date").orderBy(F.col("avg_weight").desc_nulls_last(), F.col("coin_id").asc())
-    return (
-        daily.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("event_date", F.col("rank").cast("int"), "coin_id", "avg_weight")
-    )
+    order = [F.col("avg_weight").desc_nulls_last(), F.col("coin_id").asc()]
+    return top_n(daily, ["event_date"], order, k).select("event_date", "rank", "coin_id", "avg_weight")
 
 
 def _level_snapshots(docs: DataFrame) -> DataFrame:

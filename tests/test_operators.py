@@ -169,3 +169,14 @@ def test_day_runs_match_brute_force(spark):
             prev = d
         expected.append((g, start, prev, n))
     assert got == sorted(expected)
+
+
+def test_top_n_per_group_and_global(spark):
+    from snapline.operators.dedup import top_n
+
+    rows = [(g, v) for g in ("a", "b") for v in range(7)] + [("c", 1)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = sorted((r.g, r.rank, r.v) for r in top_n(df, ["g"], [F.col("v").desc()], 3).collect())
+    assert got == [("a", 1, 6), ("a", 2, 5), ("a", 3, 4), ("b", 1, 6), ("b", 2, 5), ("b", 3, 4), ("c", 1, 1)]
+    glob = [(r.rank, r.v) for r in top_n(df, [], [F.col("v").desc(), F.col("g").asc()], 3).orderBy("rank").collect()]
+    assert glob == [(1, 6), (2, 6), (3, 5)]
