@@ -85,5 +85,7 @@ def builder(app_name: str = "snapline", master: str | None = None) -> SparkSessi
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+        # Checkpointed intermediates are removed once nothing refers to them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
