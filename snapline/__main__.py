@@ -2,7 +2,8 @@
 
     python -m snapline daily --root LANDING --out FOLDER [--run-date YYYY-MM-DD]
     python -m snapline backfill --root LANDING --out FOLDER
-    python -m snapline stream-index --source FOLDER --target FOLDER --checkpoint FOLDER
+    python -m snapline stream --feed index|gauge|categories|news --source FOLDER [--pages FOLDER]
+                             --target FOLDER --checkpoint FOLDER
 
 The session comes from ``spark-submit`` (master, resources, ``spark.checkpoint.dir``).
 """
@@ -26,8 +27,10 @@ def main(argv: list[str] | None = None) -> None:
     back = sub.add_parser("backfill", help="index, gauge and news backfill loads and the fund CSV exports")
     back.add_argument("--root", required=True)
     back.add_argument("--out", required=True)
-    stream = sub.add_parser("stream-index", help="merge newly landed index snapshots")
-    stream.add_argument("--source", required=True)
+    stream = sub.add_parser("stream", help="merge newly landed files of one feed into its table")
+    stream.add_argument("--feed", required=True, choices=["index", "gauge", "categories", "news"])
+    stream.add_argument("--source", required=True, help="folder new landing files arrive in (articles for news)")
+    stream.add_argument("--pages", help="folder of landed news pages (news only)")
     stream.add_argument("--target", required=True)
     stream.add_argument("--checkpoint", required=True)
     args = parser.parse_args(argv)
@@ -41,8 +44,17 @@ def main(argv: list[str] | None = None) -> None:
         for job in (loads.load_index_backfill, loads.load_gauge_backfill, loads.load_news_backfill):
             print(job(spark, args.root, targets))
         print(loads.load_fund_flow_csv(spark, args.root, targets))
+    elif args.feed == "news":
+        if not args.pages:
+            parser.error("--pages is required for the news feed")
+        streams.news_stream_load(spark, args.source, args.pages, args.target, args.checkpoint)
     else:
-        streams.index_stream_load(spark, args.source, args.target, args.checkpoint)
+        load = {
+            "index": streams.index_stream_load,
+            "gauge": streams.gauge_stream_load,
+            "categories": streams.category_stream_load,
+        }[args.feed]
+        load(spark, args.source, args.target, args.checkpoint)
 
 
 if __name__ == "__main__":
