@@ -447,3 +447,31 @@ def news_vs_gauge_daily(spark: SparkSession, root: str) -> DataFrame:
     return news.join(gauge, "event_date", "full_outer").select(
         "event_date", "articles", "avg_score", "gauge_value", "gauge_label"
     )
+
+
+def news_gauge_lead_lag(spark: SparkSession, root: str, window_pairs: int = 30) -> DataFrame:
+    """Rolling correlation between a day's mean news sentiment and the next day's gauge value.
+
+    Pairs are days with a mean overall sentiment (distinct articles) whose following calendar
+    day has a gauge reading with a value (the day's last reading). For each pair, ``correlation``
+    is Pearson's r over the latest ``window_pairs`` pairs up to it, null with fewer than two pairs
+    or no variance. Days are few (bounded by the calendar), so the ordered window runs over one
+    small per-day table.
+    """
+    from snapline.plans.gauge import daily_gauge_load, daily_last_reading
+
+    daily = news_daily_sentiment(spark, root).where(F.col("avg_score").isNotNull())
+    gauge = daily_last_reading(daily_gauge_load(spark, root).where(F.col("value").isNotNull())).select(
+        F.date_sub("event_date", 1).alias("event_date"), F.col("value").alias("next_gauge_value")
+    )
+    pairs = daily.join(gauge, "event_date").select("event_date", "avg_score", "next_gauge_value")
+    w = Window.orderBy("event_date").rowsBetween(-(window_pairs - 1), Window.currentRow)
+    r = F.corr("avg_score", F.col("next_gauge_value").cast("double")).over(w)
+    n = F.count(F.lit(1)).over(w)
+    return pairs.select(
+        "event_date",
+        "avg_score",
+        "next_gauge_value",
+        n.alias("pairs"),
+        F.when((n >= 2) & ~F.isnan(r), r).alias("correlation"),
+    )
