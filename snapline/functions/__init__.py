@@ -9,9 +9,9 @@ from snapline.functions.text import (
     strip_spaces,
 )
 from snapline.functions.timestamps import (
+    base_name,
     date_after,
     epoch_nanos_to_timestamp,
-    base_name,
     epoch_seconds_to_timestamp,
     floor_millis,
     parse_any_event_time,
@@ -22,6 +22,7 @@ from snapline.functions.timestamps import (
 
 __all__ = [
     "accounting_number",
+    "base_name",
     "date_after",
     "decode_entities",
     "epoch_nanos_to_timestamp",
@@ -32,6 +33,7 @@ __all__ = [
     "join_distinct",
     "news_label",
     "normalise_label",
+    "parse_any_event_time",
     "parse_iso_instant",
     "parse_news_time",
     "strip_spaces",
