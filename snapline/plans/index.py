@@ -215,7 +215,10 @@ def index_level_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def coin_index_tenure(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of consecutive snapshot days on which a coin is an index member."""
-    member_days = _snapshots(spark, root).select("coin_id", utc_date("last_update").alias("day")).distinct()
+    # (coin, day) pairs feed both the day numbering and the runs: compute them once.
+    member_days = materialize(
+        _snapshots(spark, root).select("coin_id", utc_date("last_update").alias("day")).distinct()
+    )
     # Dense numbering of the days that have snapshots; bounded by the calendar span.
     days = member_days.select("day").distinct()
     days = days.withColumn("day_no", F.row_number().over(Window.orderBy("day")))

@@ -16,6 +16,7 @@ from snapline.functions.text import finite_double
 from snapline.functions.timestamps import base_name, date_after, parse_news_time, utc_date
 from snapline.operators.dedup import first_per_key
 from snapline.operators.reshape import news_element_rows
+from snapline.session import materialize
 from snapline.sources.landed import read_landed
 
 NEWS_COLUMNS = [
@@ -199,16 +200,22 @@ def _backfill_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("page_id", run.alias("run"), page_no.alias("page_no"))
 
 
-def page_cursor(spark: SparkSession, root: str) -> DataFrame:
-    """Per backfill page: article count, oldest and newest publication time, next request cursor."""
-    stats = (
-        _articles(spark, root)
-        .select("page_id", parse_news_time("time_published").alias("t"))
-        .groupBy("page_id")
-        .agg(F.count(F.lit(1)).alias("article_count"), F.min("t").alias("oldest_published"), F.max("t").alias("newest_published"))
-    )
+def _backfill_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles of backfill pages with run, page number and parsed time (one scan of each table)."""
     pages = _backfill_pages(spark, root)
-    out = pages.join(stats, "page_id", "left")
+    arts = _articles(spark, root).select(
+        "page_id", "position", "item_id", "url", parse_news_time("time_published").alias("t")
+    )
+    return arts.join(pages, "page_id")
+
+
+def _page_stats(spark: SparkSession, root: str, arts: DataFrame | None = None) -> DataFrame:
+    arts = arts if arts is not None else _backfill_articles(spark, root)
+    stats = arts.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("article_count"), F.min("t").alias("oldest_published"), F.max("t").alias("newest_published")
+    )
+    # Pages without articles still get a row.
+    out = _backfill_pages(spark, root).join(stats, "page_id", "left")
     return out.select(
         "page_id",
         "run",
@@ -220,9 +227,19 @@ def page_cursor(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """Per backfill page: article count, oldest and newest publication time, next request cursor."""
+    return _page_stats(spark, root)
+
+
 def backfill_edge_check(spark: SparkSession, root: str) -> DataFrame:
-    """Gap or overlap between each backfill page and the page before it in its run."""
-    cur = page_cursor(spark, root)
+    """Gap or overlap between each backfill page and the page before it in its run.
+
+    The backfill articles (page, url, time) are materialised once; page statistics and the url
+    overlap of neighbouring pages are both computed from that copy.
+    """
+    arts = materialize(_backfill_articles(spark, root).select("page_id", "url", "t"))
+    cur = materialize(_page_stats(spark, root, arts))
     prev = cur.select(
         F.col("run").alias("p_run"),
         F.col("page_no").alias("p_page_no"),
@@ -230,7 +247,7 @@ def backfill_edge_check(spark: SparkSession, root: str) -> DataFrame:
         F.col("oldest_published").alias("prev_oldest"),
     )
     pairs = cur.join(prev, (cur["run"] == prev["p_run"]) & (cur["page_no"] - 1 == prev["p_page_no"]))
-    urls = _articles(spark, root).where(F.col("url").isNotNull()).select("page_id", "url").distinct()
+    urls = arts.where(F.col("url").isNotNull()).select("page_id", "url").distinct()
     u1 = urls.select(F.col("page_id").alias("u1_page"), F.col("url").alias("u1_url"))
     u2 = urls.select(F.col("page_id").alias("u2_page"), F.col("url").alias("u2_url"))
     shared = (
@@ -259,16 +276,17 @@ def concat_pages(spark: SparkSession, root: str) -> DataFrame:
     """Each backfill run's articles as one ordered list (page order, then position), repeats kept.
 
     Ordinals are page offsets plus the rank inside the page, so no run is sorted in one task: a
-    page is bounded by the provider's page size, and the offsets come from per-page counts.
+    page is bounded by the provider's page size, and the offsets come from per-page counts taken
+    in the same window pass (both branches share one shuffle of the articles).
     """
-    pages = _backfill_pages(spark, root)
-    arts = _articles(spark, root).select("page_id", "position", "item_id", "url").join(pages, "page_id")
+    arts = _backfill_articles(spark, root).select("run", "page_no", "page_id", "position", "item_id", "url")
     in_page = Window.partitionBy("page_id").orderBy("position", "item_id")
-    arts = arts.withColumn("_i", F.row_number().over(in_page) - 1)
-    counts = arts.groupBy("run", "page_no", "page_id").agg(F.count(F.lit(1)).alias("_n"))
+    whole_page = Window.partitionBy("page_id")
+    arts = arts.withColumn("_i", F.row_number().over(in_page) - 1).withColumn("_n", F.count(F.lit(1)).over(whole_page))
+    counts = arts.select("run", "page_no", "page_id", "_n").distinct()
     offsets = Window.partitionBy("run").orderBy("page_no", "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(offsets), F.lit(0)))
-    out = arts.join(counts.select("page_id", "_offset"), "page_id")
+    counts = counts.select("page_id", F.coalesce(F.sum("_n").over(offsets), F.lit(0)).alias("_offset"))
+    out = arts.join(counts, "page_id")
     return out.select(
         "run",
         (F.col("_offset") + F.col("_i")).cast("long").alias("run_ordinal"),
