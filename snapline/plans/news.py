@@ -276,10 +276,12 @@ def concat_pages(spark: SparkSession, root: str) -> DataFrame:
     """Each backfill run's articles as one ordered list (page order, then position), repeats kept.
 
     Ordinals are page offsets plus the rank inside the page, so no run is sorted in one task: a
-    page is bounded by the provider's page size, and the offsets come from per-page counts taken
-    in the same window pass (both branches share one shuffle of the articles).
+    page is bounded by the provider's page size, and the offsets come from per-page counts. The
+    narrow article projection is materialised once, so the landing table is read once.
     """
-    arts = _backfill_articles(spark, root).select("run", "page_no", "page_id", "position", "item_id", "url")
+    arts = materialize(
+        _backfill_articles(spark, root).select("run", "page_no", "page_id", "position", "item_id", "url")
+    )
     in_page = Window.partitionBy("page_id").orderBy("position", "item_id")
     whole_page = Window.partitionBy("page_id")
     arts = arts.withColumn("_i", F.row_number().over(in_page) - 1).withColumn("_n", F.count(F.lit(1)).over(whole_page))
