@@ -1,6 +1,6 @@
 """Command line: run the daily load, the backfill loads or the incremental index stream.
 
-    python -m snapline daily --root LANDING --out FOLDER [--run-date YYYY-MM-DD]
+    python -m snapline daily --root LANDING --out FOLDER [--run-date YYYY-MM-DD] [--strict]
     python -m snapline backfill --root LANDING --out FOLDER
     python -m snapline stream --feed index|gauge|categories|news --source FOLDER [--pages FOLDER]
                              --target FOLDER --checkpoint FOLDER
@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--root", required=True, help="folder holding the landing tables")
     daily.add_argument("--out", required=True, help="folder for lake, quarantine, exports and warehouse")
     daily.add_argument("--run-date", default=None, help="only landings of this run date (yyyy-MM-dd)")
+    daily.add_argument("--strict", action="store_true", help="a feed with any rejected document writes nothing")
     back = sub.add_parser("backfill", help="index, gauge and news backfill loads and the fund CSV exports")
     back.add_argument("--root", required=True)
     back.add_argument("--out", required=True)
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder("snapline-" + args.command).getOrCreate()
     if args.command == "daily":
         targets = loads.Targets.under(spark, args.out)
-        loads.run_daily_load(spark, args.root, targets, args.run_date).show(truncate=False)
+        loads.run_daily_load(spark, args.root, targets, args.run_date, strict=args.strict).show(truncate=False)
     elif args.command == "backfill":
         targets = loads.Targets.under(spark, args.out)
         for job in (loads.load_index_backfill, loads.load_gauge_backfill, loads.load_news_backfill):
