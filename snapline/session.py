@@ -16,29 +16,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for streaming checkpoints and intermediate tables.
 
-    Streaming checkpoints and intermediate tables live below it so that they survive the loss of
-    any executor. The setting must point at storage every node can reach.
-    """
-    return ensure_checkpoint_dir(spark)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``checkpoint()`` has a folder, and return the checkpoint root.
-
-    The folder named by ``spark.checkpoint.dir`` is used when set. Only a local-mode session
-    (a single machine, as in tests) may fall back to a fresh temporary folder; on a cluster the
-    setting must name shared storage.
+    It is the one named by ``spark.checkpoint.dir``, or else a folder in the warehouse directory:
+    both are storage that every node reaches, so their files survive the loss of any executor.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="snapline-checkpoint-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -51,7 +37,7 @@ def materialize(df: DataFrame) -> DataFrame:
     files a plan reads. The rows are cached while the checkpoint is written, so they are computed
     once; the returned DataFrame has no lineage to its inputs and survives executor loss.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)
