@@ -21,7 +21,7 @@ BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
 WEIGHTS = (3, 1, 2)
 #: Documents that one task lays end to end.
-RUN_DOCS = 50_000
+RUN_DOCS = 10_000
 #: Primes as multipliers of index permutations; a prime that divides the length is passed over.
 PRIMES = (1_000_003, 998_244_353)
 
