@@ -77,12 +77,14 @@ class Voters:
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic) of the documents the model is fitted on; ``toxic`` is null for unlabelled ones."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").cast("int").alias("toxic"))
-    pooled = docs.select("doc_id", "text").join(known, docs["doc_id"] == known["labelled"], "left")
-    counts = pooled.agg(F.count("toxic"), F.count(F.when(F.col("toxic").isNull(), 1))).first()
+    ids = docs.select("doc_id").join(known, docs["doc_id"] == known["labelled"], "left").select("doc_id", "toxic").distinct()
+    counts = ids.agg(F.count("toxic"), F.count(F.when(F.col("toxic").isNull(), 1))).first()
     kept = F.lit(False)
     for most, n, group in ((MAX_LABELLED, counts[0], F.col("toxic").isNotNull()), (MAX_UNLABELLED, counts[1], F.col("toxic").isNull())):
         kept = kept | (group & (F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most / max(n, 1)))))
-    return pooled.where(kept).select("text", "toxic")
+    # The chosen ids number about MAX_LABELLED + MAX_UNLABELLED, so they go to the texts.
+    chosen = F.broadcast(ids.where(kept).withColumnRenamed("doc_id", "chosen"))
+    return docs.join(chosen, docs["doc_id"] == F.col("chosen")).select("text", "toxic")
 
 
 def _mined_patterns(sample: DataFrame) -> list[str]:
