@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.llm.common import read_table, stage
-from snapline.llm.spans import cut
+from snapline.llm.spans import cut, text_version
 
 MIN_CHARS = 40
 LINE = re.compile(r"[^\n]+")
@@ -53,8 +53,8 @@ def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
                 owner = part[["doc_id", "version"]].iloc[found.pop("row")].reset_index(drop=True)
                 yield found.assign(doc=owner["doc_id"], version=owner["version"])
 
-    source = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    found = stage(source.mapInPandas(find, "high long, low long, doc long, version long, start int, end int"), "text-units")
+    source = docs.select("doc_id", text_version(F.col("text")).alias("version"), "text")
+    found = stage(source.mapInPandas(find, "high long, low long, doc long, version int, start int, end int"), "text-units")
     first = (
         found.groupBy("high", "low")
         .agg(F.min(F.struct("doc", "start", "version")).alias("first"), F.count(F.lit(1)).alias("n"))

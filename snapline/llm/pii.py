@@ -178,7 +178,10 @@ def fit(docs: DataFrame) -> Field:
         for frame in frames:
             for text in frame["text"]:
                 known = pattern_mentions(text or "")
-                nodes = sorted([*known, *loose_mentions(text, known)]) if known else []
+                # Loose mentions similar to a find are left out: their label is what the field is to tell.
+                similar = {key for mention in known for key in _keys(text, mention)}
+                loose = [m for m in loose_mentions(text, known) if similar.isdisjoint(_keys(text, m))] if known else []
+                nodes = sorted([*known, *loose])
                 seen: dict[str, int] = {}
                 for i, node in enumerate(nodes):
                     shape = (*_shape(text, node).astype(int).tolist(), node[2])

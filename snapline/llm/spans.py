@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def text_version(text: Column) -> Column:
+    """A number that tells apart the texts of rows with the same document id."""
+    return F.hash(text)
+
+
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted spans without overlaps; spans that touch become one."""
     merged: list[tuple[int, int]] = []
@@ -23,11 +28,11 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``spans``, the (start, end) pairs listed for each document.
 
-    ``spans`` has doc, version (the xxhash64 of the text), start and end. Only as many rows as a
+    ``spans`` has doc, version (of the text), start and end. Only as many rows as a
     document has spans meet in a group.
     """
     listed = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")).hint("shuffle_hash")
-    same = docs["doc_id"].eqNullSafe(F.col("doc")) & (F.xxhash64(docs["text"]) == F.col("version"))
+    same = docs["doc_id"].eqNullSafe(F.col("doc")) & (text_version(docs["text"]) == F.col("version"))
     return docs.join(listed, same, "left").select("doc_id", "text", "spans")
 
 

@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.llm.common import read_table, stage
-from snapline.llm.spans import cut
+from snapline.llm.spans import cut, text_version
 
 LENGTH, GRAM = 200, 32
 STARTS = LENGTH - GRAM + 1
 #: An anchor with more different surroundings than this is counted by digest.
-CROWD = 2000
+CROWD = 10_000
 BLOCK_BYTES = 1 << 20
 #: Bytes of a text scanned at once; positions within take 24 bits.
 SCAN_BYTES = 1 << 22
@@ -75,9 +75,7 @@ def suffix_order(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
     after = np.append(data, 0)[run_end + 1]
     smaller = (after > data) & (run_end < n - 1)
     raw, direct = data.tobytes(), np.flatnonzero(smaller)
-    heads = [raw[i : i + depth + 8] for i in direct.tolist()]
-    direct = direct[np.array(sorted(range(len(heads)), key=heads.__getitem__), np.int64)] if heads else direct
-    del heads
+    direct = direct[np.argsort(data[direct], kind="stable")]
     edges = np.searchsorted(data[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[data[-1]].append(np.array([n - 1]))
@@ -89,7 +87,9 @@ def suffix_order(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
             bucket.append(wave)
             before = wave[wave > 0] - 1
             wave = before[data[before] == byte]
-        bucket.append(direct[edges[byte] : edges[byte + 1]])
+        own = direct[edges[byte] : edges[byte + 1]]
+        heads = [raw[i : i + depth + 8] for i in own.tolist()]  # of one bucket at a time
+        bucket.append(own[np.array(sorted(range(len(heads)), key=heads.__getitem__), np.int64)])
         placed = np.concatenate(bucket)
         order.append(placed)
         before = placed[placed > 0] - 1
@@ -132,18 +132,25 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         digest = xxhash.xxh3_64_intdigest
         for frame in frames:
             for at in range(0, len(frame), 500):
-                rows = []
-                for doc, version, text in frame.iloc[at : at + 500].itertuples(index=False):
+                part = frame.iloc[at : at + 500]
+                hashes, first, last, around, owner = [], [], [], [], []
+                for row, text in enumerate(part["text"]):
                     data = (text or "").encode("utf-8", "surrogatepass")
-                    for hashes, first, last in anchors(data):
-                        around = [_signed(digest(data[a : b + LENGTH])) for a, b in zip(first.tolist(), last.tolist())]
-                        rows.append(pd.DataFrame({"anchor": hashes, "around": around, "doc": doc, "version": version, "first": first, "last": last}))
-                if rows:
-                    yield pd.concat(rows)
-
-    source = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    places = "doc long, version long, first int, last int"
-    found = stage(source.mapInPandas(scan, f"anchor long, around long, {places}"), "anchors")
+                    for found in anchors(data):
+                        for column, values in zip((hashes, first, last), found):
+                            column.append(values)
+                        around += [_signed(digest(data[a : b + LENGTH])) for a, b in zip(found[1].tolist(), found[2].tolist())]
+                        owner.append(np.full(len(found[0]), row))
+                if owner:
+                    of = part[["doc_id", "version"]].iloc[np.concatenate(owner)].reset_index(drop=True)
+                    columns = {"anchor": np.concatenate(hashes), "around": around, "doc": of["doc_id"], "version": of["version"]}
+                    yield pd.DataFrame({**columns, "first": np.concatenate(first), "last": np.concatenate(last)})
+
+    source = docs.select("doc_id", text_version(F.col("text")).alias("version"), "text")
+    places = "doc long, version int, first int, last int"
+    every = stage(source.mapInPandas(scan, f"anchor long, around long, {places}"), "anchors")
+    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    found = stage(every.join(shared, "anchor"), "shared-anchors")
     kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "version", "first", "last")).alias("sample"))
     kinds = stage(kinds, "anchor-kinds")
     spread = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
@@ -154,19 +161,23 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     whole = copied.select("doc", "version", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
 
     # One sample of each of the others is compared with the different surroundings of its anchor.
-    wanted = mixed.select("sample.*", "anchor", "around", "copies", "kinds")
-    wanted = wanted.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "last", "anchor", "around", "copies", "kinds")).alias("wanted"))
+    listed = F.struct("first", "last", "anchor", "kinds")
+    wanted = mixed.select("sample.*", "anchor", "kinds").groupBy("doc", "version").agg(F.collect_list(listed).alias("wanted"))
     same = source["doc_id"].eqNullSafe(F.col("doc")) & (source["version"] == wanted["version"])
     located = source.join(wanted.hint("shuffle_hash"), same).select(wanted["doc"], wanted["version"], "text", "wanted")
 
     def surroundings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc, version, text, wanted in frame.itertuples(index=False):
-                data = text.encode("utf-8", "surrogatepass")
-                rows = [(w["anchor"], w["copies"], w["kinds"], doc, version, w["first"], w["last"], data[w["first"] : w["last"] + LENGTH]) for w in wanted]
-                yield pd.DataFrame(rows, columns=["anchor", "copies", "kinds", "doc", "version", "first", "last", "data"])
-
-    around = stage(located.mapInPandas(surroundings, f"anchor long, copies long, kinds long, {places}, data binary"), "surroundings")
+            for at in range(0, len(frame), 500):
+                rows = []
+                for doc, version, text, wanted in frame.iloc[at : at + 500].itertuples(index=False, name=None):
+                    data = text.encode("utf-8", "surrogatepass")
+                    for w in wanted:
+                        first, last = w["first"], w["last"]
+                        rows.append((w["anchor"], w["kinds"], doc, version, first, last, data[first : last + LENGTH]))
+                yield pd.DataFrame(rows, columns=["anchor", "kinds", "doc", "version", "first", "last", "data"])
+
+    around = stage(located.mapInPandas(surroundings, f"anchor long, kinds long, {places}, data binary"), "surroundings")
     size = around.where(F.col("kinds") <= CROWD).agg(F.sum(F.length("data"))).first()[0] or 0
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
@@ -180,7 +191,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             rows += [(doc, version, int(first + a), int(first + b)) for a, b in _runs(starts[row == r] - begins[r])]
         return pd.DataFrame(rows, columns=["doc", "version", "start", "end"])
 
-    spans = "doc long, version long, start int, end int"
+    spans = "doc long, version int, start int, end int"
     blocks = F.pmod(F.xxhash64("anchor"), F.lit(max(1, size // BLOCK_BYTES)))
     sorted_ = around.where(F.col("kinds") <= CROWD).groupBy(blocks.alias("block")).applyInPandas(compare, spans)
 
@@ -191,7 +202,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
                 both = [digest(data[i : i + LENGTH]) for i in range(len(data) - LENGTH + 1)]
                 yield pd.DataFrame({"high": [_signed(b >> 64) for b in both], "low": [_signed(b & (1 << 64) - 1) for b in both], "doc": doc, "version": version, "start": range(first, first + len(both))})
 
-    crowded = around.where(F.col("kinds") > CROWD).mapInPandas(strings, "high long, low long, doc long, version long, start int")
+    crowded = around.where(F.col("kinds") > CROWD).mapInPandas(strings, "high long, low long, doc long, version int, start int")
     often = crowded.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("high", "low")
     counted = crowded.join(often, ["high", "low"]).select("doc", "version", "start", (F.col("start") + LENGTH).alias("end"))
     return whole.unionByName(sorted_).unionByName(counted)
