@@ -14,7 +14,7 @@ def finite_double(c: Column | str) -> Column:
     """A score sent as text to a double; '', 'NaN', 'n/a', infinities and other non-numbers give null."""
     c = _col(c).cast("string")
     d = F.trim(c).try_cast("double")
-    return F.when(F.trim(c).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$") & ~F.isnan(d), d)
+    return F.when(F.trim(c).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$") & ~F.isnan(d) & (F.abs(d) < float("inf")), d)
 
 
 def join_distinct(arr: Column | str, sep: str = ",") -> Column:

@@ -429,12 +429,16 @@ def news_ticker_pairs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_articles_by_source_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct urls per source and UTC day (HyperLogLog++, about 1% error)."""
+#: Sketches of 2^14 buckets: small counts come out exact and large ones within one percent or so.
+SKETCH_BITS = 14
+
+
+def approx_distinct_articles_by_source_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct urls per source and UTC day, from HyperLogLog sketches."""
     arts = _articles(spark, root).select("source", "url", parse_news_time("time_published").alias("t"))
     arts = arts.where(F.col("url").isNotNull() & F.col("t").isNotNull())
     return arts.groupBy("source", utc_date("t").alias("event_date")).agg(
-        F.approx_count_distinct("url", rsd).alias("est_articles")
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", SKETCH_BITS)).alias("est_articles")
     )
 
 

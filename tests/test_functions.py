@@ -109,7 +109,7 @@ def test_epoch_nanos_floors_negative_values(spark):
 
 @pytest.mark.parametrize(
     "text, expected",
-    [("0.25", 0.25), ("-1e-3", -0.001), (" 0.5 ", 0.5), ("", None), ("NaN", None), ("n/a", None), ("Infinity", None), (None, None)],
+    [("0.25", 0.25), ("-1e-3", -0.001), (" 0.5 ", 0.5), ("", None), ("NaN", None), ("n/a", None), ("Infinity", None), ("1e999", None), ("-1e999", None), (None, None)],
 )
 def test_finite_double(spark, text, expected):
     assert one(spark, finite_double("v"), text) == expected
