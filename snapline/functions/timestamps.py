@@ -19,6 +19,8 @@ _ISO_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\
 _COMPACT = r"^\d{8}T\d{6}$"
 # Canonical text parsed by Spark: 'T' separator, 1 to 9 fraction digits, explicit zone.
 _CANONICAL = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# Epoch seconds of the years 1 and 9999, the range of calendar dates in Spark and in databases.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def _col(c: Column | str) -> Column:
@@ -61,13 +63,13 @@ def floor_millis(c: Column | str) -> Column:
 
 
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:
-    """Epoch seconds given as digits (text or number) to a timestamp; anything else gives null."""
-    c = _col(c).cast("string")
-    whole = F.when(c.rlike(r"^-?\d{1,12}$"), F.timestamp_seconds(c.try_cast("long")))
-    fractional = F.when(
-        c.rlike(r"^-?\d{1,12}\.\d+$"), F.timestamp_seconds(c.try_cast("decimal(24,6)"))
-    )
-    return F.coalesce(whole, fractional)
+    """Epoch seconds given as a number (text or numeric, exponents allowed) to a timestamp.
+
+    Null for anything that is not a number or lies outside the years 1 to 9999.
+    """
+    text = _col(c).cast("string")
+    seconds = F.when(text.rlike(r"^-?\d+(\.\d+)?([eE][+]?\d+)?$"), text.try_cast("decimal(38,6)"))
+    return F.when(seconds.between(*EPOCH_RANGE), F.timestamp_seconds(seconds.try_cast("decimal(18,6)")))
 
 
 def epoch_nanos_to_timestamp(c: Column | str) -> Column:

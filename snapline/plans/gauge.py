@@ -2,7 +2,7 @@
 
 A latest-reading response carries one object with an ISO ``update_time``; a history response
 carries a list with epoch seconds in ``timestamp``. Both share one folder, so the body is kept as
-text and typed with ``from_json`` into an array of records, which accepts either shape.
+text and its payload is read as a list of records, a lone object being a list of one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from snapline.functions.bands import gauge_band, normalise_label
 from snapline.functions.timestamps import epoch_seconds_to_timestamp, parse_iso_instant, utc_date
 from snapline.operators.dedup import latest_landing_wins, top_n
 from snapline.sources.landed import read_landed
-from snapline.sources.payloads import gauge_records, gauge_rejection, with_envelope
+from snapline.sources.payloads import gauge_records, gauge_rejection, payload_elements, with_envelope
 
 GAUGE_COLUMNS = ["value", "value_classification", "update_time"]
 LINEAGE = ["doc_id", "path", "modified_at"]
@@ -30,7 +30,7 @@ def gauge_payload_scan(spark: SparkSession, root: str) -> DataFrame:
     count = (
         F.when(~F.col("is_json"), F.lit(None).cast("int"))
         .when(F.col("data_shape") == "object", F.lit(1))
-        .when(F.col("data_shape") == "array", F.size(F.from_json("data_text", "array<string>")))
+        .when(F.col("data_shape") == "array", F.size(payload_elements()))
         .otherwise(F.lit(0))
     )
     return env.select("doc_id", "is_json", "data_shape", "error_code", count.cast("int").alias("record_count"))
@@ -38,7 +38,7 @@ def gauge_payload_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def object_or_list_records(spark: SparkSession, root: str) -> DataFrame:
     """One row per reading record of either payload shape, fields as raw text."""
-    recs = gauge_records(_docs(spark, root), ["doc_id"])
+    recs = gauge_records(with_envelope(_docs(spark, root)), ["doc_id"])
     return recs.select("doc_id", F.col("ordinal").cast("int"), "value", "value_classification", "update_time", "timestamp")
 
 
@@ -55,7 +55,7 @@ def reading_rows(docs: DataFrame) -> DataFrame:
     """Typed readings of loadable documents, with lineage and ``update_time`` (null if unusable)."""
     env = with_envelope(docs)
     ok = env.where(gauge_rejection(F.col("data_shape"), F.col("error_code"), F.col("is_json")).isNull())
-    recs = gauge_records(ok.drop("is_json", "data_text", "data_shape", "error_code"), LINEAGE)
+    recs = gauge_records(ok, LINEAGE)
     time = F.when(F.col("update_time").isNotNull(), parse_iso_instant("update_time")).otherwise(
         epoch_seconds_to_timestamp("timestamp")
     )
@@ -91,7 +91,7 @@ def daily_gauge_load(spark: SparkSession, root: str) -> DataFrame:
 def history_rows(docs: DataFrame) -> DataFrame:
     """Records of history-list bodies with their epoch ``timestamp`` as ``update_time``."""
     env = with_envelope(docs).where(F.col("data_shape") == "array")
-    recs = gauge_records(env.drop("is_json", "data_text", "data_shape", "error_code"), LINEAGE)
+    recs = gauge_records(env, LINEAGE)
     return recs.select(
         *LINEAGE,
         "ordinal",
@@ -101,10 +101,10 @@ def history_rows(docs: DataFrame) -> DataFrame:
     ).where(F.col("update_time").isNotNull())
 
 
-def history_readings(docs: DataFrame) -> DataFrame:
+def history_readings(docs: DataFrame, keep_lineage: bool = False) -> DataFrame:
     """Readings of history lists, one per time, latest landing winning."""
     best = latest_landing_wins(history_rows(docs), ["update_time"])
-    return best.select("update_time", "value", "value_classification")
+    return best if keep_lineage else best.select("update_time", "value", "value_classification")
 
 
 def gauge_backfill_load(spark: SparkSession, root: str) -> DataFrame:

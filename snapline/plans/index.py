@@ -359,10 +359,11 @@ def backfill_constituent_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def backfill_constituents(history: DataFrame) -> DataFrame:
+def backfill_constituents(history: DataFrame, keep_lineage: bool = False) -> DataFrame:
     rows = backfill_constituent_rows(history)
     order = landing_order(ordinal=None) + [F.col("entry").asc(), F.col("ordinal").asc()]
-    return first_per_key(rows, KEY, order).select(*CONSTITUENT_COLUMNS)
+    best = first_per_key(rows, KEY, order)
+    return best if keep_lineage else best.select(*CONSTITUENT_COLUMNS)
 
 
 def index_backfill_load(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ LANDED_TABLES = {
     "fund_docs": "doc_id",
     "fund_flow_csv": "line_id",
     "fund_flow_html": "page_id",
+    "price_docs": "doc_id",
 }
 
 

@@ -1,8 +1,8 @@
 """JSON payload text (gauge and asset-metadata responses) parsed inside the JVM.
 
-A landed body is one JSON document. ``json_object_keys`` tells whether it is one complete object,
-``get_json_object`` extracts the envelope fields and ``from_json`` types the payload; nothing leaves
-the JVM and malformed text gives nulls, not errors.
+A landed body must be one complete JSON object. It is parsed once into a variant, from which the
+envelope fields and the records are read with their JSON kinds, so text that only looks like an
+object is told from a real one, and one malformed record does not hide its neighbours.
 """
 
 from __future__ import annotations
@@ -10,39 +10,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One gauge reading; ``from_json`` with this array type accepts both a lone object and a list.
-GAUGE_RECORDS = "array<struct<value:int,value_classification:string,update_time:string,timestamp:string>>"
+GAUGE_RECORD = "struct<value:variant,value_classification:string,update_time:string,timestamp:string>"
 
 ASSET_RECORD = (
     "struct<id:bigint,name:string,symbol:string,category:string,description:string,slug:string,"
     "logo:string,subreddit:string,notice:string,date_added:string,tags:array<string>,"
     "`tag-names`:array<string>,`tag-groups`:array<string>>"
 )
-ASSET_DATA = f"map<string,{ASSET_RECORD}>"
 
+ENVELOPE = ["is_json", "payload", "data_shape", "error_code"]
+
+
+def complete_json(body: Column) -> Column:
+    """The variant of a text that is one whole JSON value; null for anything else.
+
+    Parsers stop at the end of the first value and ignore what follows it. Wrapped in an array, the
+    text must therefore be the only element, and an element added behind it must be reached.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    followed = F.when(alone, F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))))
+    return F.when(F.try_variant_get(followed, "$[1]", "int") == 0, F.try_variant_get(followed, "$[0]", "variant"))
+
+
+def is_object(v: Column | str) -> Column:
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def is_array(v: Column | str) -> Column:
+    return F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
 
-def envelope(body: Column | str = "body") -> dict[str, Column]:
-    """Envelope facts of a JSON body: validity, data kind and text, and the status error code."""
-    body = F.col(body) if isinstance(body, str) else body
-    keys = F.json_object_keys(body)
-    is_json = keys.isNotNull()
-    data_text = F.get_json_object(body, "$.data")
-    has_data = F.array_contains(keys, "data")
-    shape = (
-        F.when(~is_json, F.lit(None).cast("string"))
-        .when(~has_data, F.lit("absent"))
-        .when(data_text.isNull(), F.lit("null"))
-        .when(F.json_object_keys(data_text).isNotNull(), F.lit("object"))
-        .when(F.from_json(data_text, "array<string>").isNotNull(), F.lit("array"))
-        .otherwise(F.lit("other"))
-    )
-    error_code = F.when(is_json, F.get_json_object(body, "$.status.error_code"))
-    return {"is_json": is_json, "data_text": data_text, "data_shape": shape, "error_code": error_code}
+
+def whole_number(v: Column) -> Column:
+    """A JSON number without a fraction (35 or 35.0) as an integer; other kinds and numbers give null."""
+    number = F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    double = F.when(number, F.try_variant_get(v, "$", "double"))
+    return F.when(double == F.floor(double), F.try_variant_get(v, "$", "int"))
 
 
 def with_envelope(docs: DataFrame, body: str = "body") -> DataFrame:
-    env = envelope(body)
-    return docs.select("*", *[v.alias(k) for k, v in env.items()])
+    """Add the envelope facts of a JSON body.
+
+    ``is_json`` tells whether it is one complete object, ``payload`` is its data as a variant,
+    ``data_shape`` the kind of the data ('object', 'array', 'null', 'absent' or 'other') and
+    ``error_code`` the status code as text. All but ``is_json`` are null when it is no such object.
+    An object that names a member twice is ambiguous and does not count as JSON.
+    """
+    parsed = docs.withColumn("_document", complete_json(F.col(body)))
+    parsed = parsed.withColumn("is_json", is_object("_document"))
+    parsed = parsed.withColumn("payload", F.when(F.col("is_json"), F.try_variant_get("_document", "$.data", "variant")))
+    shape = (
+        F.when(~F.col("is_json"), F.lit(None).cast("string"))
+        .when(F.col("payload").isNull(), F.lit("absent"))
+        .when(F.is_variant_null("payload"), F.lit("null"))
+        .when(is_object("payload"), F.lit("object"))
+        .when(is_array("payload"), F.lit("array"))
+        .otherwise(F.lit("other"))
+    )
+    code = F.when(F.col("is_json"), F.try_variant_get("_document", "$.status.error_code", "string"))
+    return parsed.select(*docs.columns, "is_json", "payload", shape.alias("data_shape"), code.alias("error_code"))
 
 
 def gauge_rejection(shape: Column, error_code: Column, is_json: Column) -> Column:
@@ -65,35 +90,37 @@ def asset_rejection(shape: Column, error_code: Column, is_json: Column) -> Colum
     )
 
 
-def gauge_records(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per reading record of gauge bodies whose data is an object or an array.
+def payload_elements(shape: str = "data_shape", payload: str = "payload") -> Column:
+    """The payload as an array of records: its elements, or the lone object itself."""
+    return F.when(F.col(shape) == "object", F.array(payload)).when(
+        F.col(shape) == "array", F.try_variant_get(payload, "$", "array<variant>")
+    )
+
+
+def gauge_records(env: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per reading record of enveloped gauge bodies whose data is an object or an array.
 
-    ``ordinal`` is 0 for a lone object, else the array position. Fields are typed by
-    ``GAUGE_RECORDS``; a value that is not a JSON number gives null.
+    ``ordinal`` is 0 for a lone object, else the array position. An element that is no object keeps
+    its row, with null fields; a ``value`` that is not a whole JSON number is null.
     """
-    env = with_envelope(docs)
-    recs = env.where(F.col("data_shape").isin("object", "array"))
-    return recs.select(
-        *keep,
-        F.posexplode(F.from_json("data_text", GAUGE_RECORDS)).alias("ordinal", "r"),
-    ).select(
+    elements = env.select(*keep, F.posexplode(payload_elements()).alias("ordinal", "_element"))
+    records = elements.select(*keep, "ordinal", F.try_variant_get("_element", "$", GAUGE_RECORD).alias("r"))
+    return records.select(
         *keep,
         "ordinal",
-        F.col("r.value").alias("value"),
+        whole_number(F.col("r.value")).alias("value"),
         F.col("r.value_classification").alias("value_classification"),
         F.col("r.update_time").alias("update_time"),
         F.col("r.timestamp").alias("timestamp"),
     )
 
 
-def asset_records(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per member of the id-keyed ``data`` object of valid asset bodies.
+def asset_records(env: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per member of the id-keyed ``data`` object of enveloped asset bodies.
 
-    ``map_key`` is the member name and ``r`` the typed record.
+    ``map_key`` is the member name and ``r`` the typed record, null where the member is no object.
     """
-    env = with_envelope(docs)
-    return env.where(F.col("data_shape") == "object").select(
-        *keep,
-        "error_code",
-        F.explode(F.from_json("data_text", ASSET_DATA)).alias("map_key", "r"),
+    members = F.when(F.col("data_shape") == "object", F.try_variant_get("payload", "$", "map<string,variant>"))
+    return env.select(*keep, F.explode(members).alias("map_key", "_member")).select(
+        *keep, "map_key", F.try_variant_get("_member", "$", ASSET_RECORD).alias("r")
     )

@@ -20,6 +20,7 @@ TABLES = [
     "fund_docs",
     "fund_flow_csv",
     "fund_flow_html",
+    "price_docs",
 ]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapline.operators.dedup import latest_landing_wins, null_safe_anti_join
 from snapline.operators.reshape import index_history_rows, index_snapshot_rows, news_element_rows
 from snapline.operators.series import day_runs, neighbour_instants
+from snapline.plans import assets
 from snapline.sources.payloads import gauge_records, with_envelope
 
 INDEX_SCHEMA = (
@@ -111,7 +112,7 @@ def test_gauge_records_accept_both_shapes(spark):
     env = {r.doc_id: r for r in with_envelope(docs).collect()}
     assert [env[i].data_shape for i in range(1, 8)] == ["object", "array", None, "absent", "null", "array", "other"]
     assert env[4].error_code == "1002" and env[3].is_json is False
-    recs = gauge_records(docs, ["doc_id"]).orderBy("doc_id", "ordinal").collect()
+    recs = gauge_records(with_envelope(docs), ["doc_id"]).orderBy("doc_id", "ordinal").collect()
     assert [(r.doc_id, r.ordinal, r.value, r.timestamp) for r in recs] == [
         (1, 0, 35, None),
         (2, 0, 64, "1709251200"),
@@ -119,6 +120,28 @@ def test_gauge_records_accept_both_shapes(spark):
     ]
 
 
+def test_only_one_complete_json_object_is_a_document(spark):
+    # Made-up corrupted bodies: text after the object, two objects, brackets that close an enclosing array.
+    bodies = ['{"data": {}} trailing', '{"data": {}}{"data": {}}', '{"data": {}}] [1', '{"data": {}},0] x', "[1]", "", None,
+              '"{}"', "{'data': 1}"]
+    docs = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r.is_json for r in with_envelope(docs).collect()] == [False] * len(bodies)
+    quoted = spark.createDataFrame([('\n {"data": "{\\"value\\": 1}"} ',)], "body string")
+    assert [(r.is_json, r.data_shape) for r in with_envelope(quoted).collect()] == [(True, "other")]
+
+
+def test_malformed_records_do_not_hide_their_neighbours(spark):
+    # Made-up payloads with members that are no records.
+    gauge_body = '{"data": [5, {"value": 35.0}, {"value": 35.5}, {"value": "35"}, null]}'
+    docs = spark.createDataFrame([(1, gauge_body)], "doc_id long, body string")
+    got = gauge_records(with_envelope(docs), ["doc_id"]).collect()
+    assert [(r.ordinal, r.value) for r in got] == [(0, None), (1, 35), (2, None), (3, None), (4, None)]
+    asset_body = '{"data": {"1": {"id": 1, "tags": ["a", null]}, "2": "gone", "3": null, "4": {"id": 4}}}'
+    assets_docs = spark.createDataFrame([(1, "p", T0, asset_body)], "doc_id long, path string, modified_at timestamp, body string")
+    assert sorted(r.id for r in assets.typed_records(assets_docs).collect()) == [1, 4]
+    assert sorted(r.map_key for r in assets.rejected_records(assets_docs).collect()) == ["2", "3"]
+
+
 def test_latest_landing_wins_with_null_keys(spark):
     rows = [
         (1, "p1", T0, 0, None, "old"),
