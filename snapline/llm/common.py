@@ -12,6 +12,9 @@ from snapline.session import scratch_dir
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: A key in more than one of so many rows is joined apart from the others.
+FREQUENT = 1000
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -28,6 +31,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
+    """The ``total`` rows whose ``on`` columns are in ``keys``, which has how often each occurs as ``n``.
+
+    Keys that hold more than one row in ``FREQUENT`` are broadcast, so their rows stay where they
+    are; there are never more than ``FREQUENT`` of them. The others meet their rows in a shuffle.
+    """
+    is_frequent = F.col("n") * FREQUENT > total
+    frequent = F.broadcast(keys.where(is_frequent).select(*on))
+    others = rows.join(frequent, on, "left_anti").join(keys.where(~is_frequent).select(*on), on, "left_semi")
+    return rows.join(frequent, on, "left_semi").unionByName(others)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it was."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm.common import read_table, stage
+from snapline.llm.common import having_keys, read_table, stage
 from snapline.llm.spans import cut, text_version
 
 LENGTH, GRAM = 200, 32
@@ -149,15 +149,16 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     source = docs.select("doc_id", text_version(F.col("text")).alias("version"), "text")
     places = "doc long, version int, first int, last int"
     every = stage(source.mapInPandas(scan, f"anchor long, around long, {places}"), "anchors")
-    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    found = stage(every.join(shared, "anchor"), "shared-anchors")
+    shared = stage(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchor-counts")
+    found = stage(having_keys(every, shared, ["anchor"], every.count()), "shared-anchors")
     kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "version", "first", "last")).alias("sample"))
     kinds = stage(kinds, "anchor-kinds")
     spread = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     mixed = stage(kinds.join(spread, "anchor"), "mixed-anchors")
 
     # Surroundings that occur twice are repeats as a whole.
-    copied = found.join(kinds.where("copies > 1").select("anchor", "around"), ["anchor", "around"])
+    copies = kinds.where("copies > 1").withColumnRenamed("copies", "n")
+    copied = having_keys(found, copies, ["anchor", "around"], found.count())
     whole = copied.select("doc", "version", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
 
     # One sample of each of the others is compared with the different surroundings of its anchor.
@@ -203,8 +204,9 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"high": [_signed(b >> 64) for b in both], "low": [_signed(b & (1 << 64) - 1) for b in both], "doc": doc, "version": version, "start": range(first, first + len(both))})
 
     crowded = around.where(F.col("kinds") > CROWD).mapInPandas(strings, "high long, low long, doc long, version int, start int")
-    often = crowded.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("high", "low")
-    counted = crowded.join(often, ["high", "low"]).select("doc", "version", "start", (F.col("start") + LENGTH).alias("end"))
+    crowded = stage(crowded, "crowded-strings")
+    often = crowded.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    counted = having_keys(crowded, often, ["high", "low"], crowded.count()).select("doc", "version", "start", (F.col("start") + LENGTH).alias("end"))
     return whole.unionByName(sorted_).unionByName(counted)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapline.llm import decontamination, line_dedup, mixing, neighbours, passage_dedup, pii, simhash, suffix_dedup, toxicity, url_lists
+from snapline.llm.common import having_keys
 from snapline.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, line string, pos int"
@@ -187,3 +188,11 @@ def test_url_lists_hold_from_their_date(spark):
     ).collect()
     assert len(found) == len(captures)
     assert {(r["page_id"], r["fetched_at"].day) for r in found if r["listed"]} == {(0, 5), (1, 4), (1, 5), (1, 10)}
+
+
+def test_rows_of_frequent_and_rare_keys_are_both_found(spark):
+    keys = [7] * 3000 + [1, 1, 2, 3, 3]
+    rows = spark.createDataFrame(list(enumerate(keys)), "row long, key long")
+    repeated = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = [r["row"] for r in having_keys(rows, repeated, ["key"], len(keys)).collect()]
+    assert sorted(found) == [i for i, k in enumerate(keys) if k != 2]
