@@ -1,9 +1,13 @@
-"""Removal of repeated lines and sentences, keeping the earliest occurrence of each.
+"""Removal of repeated lines, sentences and passages, keeping the earliest occurrence of each.
 
-A unit is a line, or a sentence within one. It is normalised (lower case, single blanks) and
-hashed; digests are grouped over all documents with map-side aggregation, and every occurrence
-after the first by document id and position is removed. Sentences let a passage be found that was
-pasted into another line.
+A unit is a line, a sentence within one, or any run of ``RUN_WORDS`` words, wherever it starts. It
+is normalised (lower case, single blanks) and hashed; digests are grouped over all documents with
+map-side aggregation, and every occurrence after the first by document id and position is removed.
+
+Hashing the run at every word would give as many rows as there are words. Each run therefore names
+an anchor, the shorter run within it that has the least hash. Equal runs have equal anchors, so only
+runs whose anchor occurs more than once are hashed. Runs inside a repeated line, sentence or text
+are left out too: they go with it, and its first copy holds them earlier.
 """
 
 from __future__ import annotations
@@ -12,17 +16,28 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.llm.common import read_table, stage
-from snapline.llm.spans import cut, text_version
+from snapline.llm.spans import cut, text_version, with_spans
 
 MIN_CHARS = 40
+#: Words of a passage that is found wherever it stands, and of its anchor.
+RUN_WORDS, ANCHOR_WORDS = 50, 16
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"[^\s.!?][^.!?]*[.!?]*")
+WORD = re.compile(r"\S+")
+#: The end of a row that holds an anchor; its start counts words.
+ANCHOR = -1
+
+
+def _digest(unit: str) -> tuple[int, int]:
+    both = xxhash.xxh3_128_intdigest(unit.encode("utf-8", "surrogatepass"))
+    return (both >> 64) - (1 << 63), (both & (1 << 64) - 1) - (1 << 63)
 
 
 def units(text: str | None, min_chars: int = MIN_CHARS) -> Iterator[tuple[int, int, int, int]]:
@@ -36,8 +51,84 @@ def units(text: str | None, min_chars: int = MIN_CHARS) -> Iterator[tuple[int, i
         for start, end in spans:
             unit = " ".join(whole[start:end].lower().split())
             if len(unit) >= min_chars:
-                both = xxhash.xxh3_128_intdigest(unit.encode("utf-8", "surrogatepass"))
-                yield line.start() + start, line.start() + end, (both >> 64) - (1 << 63), (both & (1 << 64) - 1) - (1 << 63)
+                yield line.start() + start, line.start() + end, *_digest(unit)
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    digest = xxhash.xxh3_64_intdigest
+    return np.fromiter((digest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words))
+
+
+def _run_hashes(hashes: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on, built from runs of doubling length."""
+
+    def mixed(x: np.ndarray) -> np.ndarray:
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+        return x ^ (x >> np.uint64(29))
+
+    if len(hashes) < size:
+        return hashes[:0]
+    runs, length = mixed(hashes ^ np.uint64(seed)), 1
+    while length < size:
+        step = min(length, size - length)
+        runs = mixed(runs[:-step] * np.uint64(0xD6E8FEB86659FD93) + runs[step:])
+        length += step
+    return runs
+
+
+def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of the anchor of each run of ``RUN_WORDS`` words, and the hashes by place."""
+    short = _run_hashes(hashes, ANCHOR_WORDS, 1)
+    if len(hashes) < RUN_WORDS:
+        return np.zeros(0, np.int64), short
+    within = np.lib.stride_tricks.sliding_window_view(short, RUN_WORDS - ANCHOR_WORDS + 1)
+    return within.argmin(1) + np.arange(len(within)), short
+
+
+def _text_rows(text: str, min_chars: int) -> Iterator[tuple[int, int, int, int]]:
+    """The units of a text, the text itself if it holds a run, and its anchors."""
+    yield from units(text, min_chars)
+    words = text.lower().split()
+    if len(words) < RUN_WORDS:
+        return
+    yield len(text) - len(text.lstrip()), len(text.rstrip()), *_digest(" ".join(words))
+    places, short = _anchors(_word_hashes(words))
+    places = np.unique(places)
+    for place, value in zip(places.tolist(), short[places].view(np.int64).tolist()):
+        yield place, ANCHOR, value, 0
+
+
+def _runs(text: str, spans: list[tuple[int, int]]) -> pd.DataFrame:
+    """The runs with one of the anchors in ``spans``, but for those inside another of the spans."""
+    hashes = _word_hashes(text.lower().split())
+    places, _ = _anchors(hashes)
+    at = np.flatnonzero(np.isin(places, [start for start, end in spans if end == ANCHOR]))
+    edges = np.array([word.span() for word in WORD.finditer(text)], np.int64).reshape(-1, 2)
+    start, end = edges[at, 0], edges[at + RUN_WORDS - 1, 1]
+    # The furthest end of the spans that start before each run.
+    gone = sorted(span for span in spans if span[1] != ANCHOR)
+    reach = np.maximum.accumulate([0, *(b for _, b in gone)])
+    # Words at the border of a span may be cut by it, so runs that touch the border stay.
+    alone = reach[np.searchsorted([a for a, _ in gone], start)] <= end
+    high, low = (_run_hashes(hashes, RUN_WORDS, seed).view(np.int64)[at[alone]] for seed in (2, 3))
+    return pd.DataFrame({"high": high, "low": low, "start": start[alone], "end": end[alone]})
+
+
+def _later(found: DataFrame) -> DataFrame:
+    """(doc, version, start, end) of every unit after its first occurrence, and of all repeated anchors.
+
+    What overlaps the first occurrence itself stays.
+    """
+    first = (
+        found.groupBy("high", "low")
+        .agg(F.min(F.struct("doc", "start", "version", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .select("high", "low", "first")
+    )
+    same = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("version") == F.col("first.version"))
+    is_anchor = F.col("end") == ANCHOR
+    start = F.when(same & ~is_anchor, F.greatest("start", "first.end")).otherwise(F.col("start"))
+    return found.join(first, ["high", "low"]).select("doc", "version", start.alias("start"), "end").where(is_anchor | (F.col("start") < F.col("end")))
 
 
 def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -48,21 +139,24 @@ def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             # A hundred documents at a time bound the rows held.
             for at in range(0, len(frame), 100):
                 part = frame.iloc[at : at + 100]
-                rows = [(i, *unit) for i, text in enumerate(part["text"]) for unit in units(text, min_chars)]
+                rows = [(i, *unit) for i, text in enumerate(part["text"]) for unit in _text_rows(text or "", min_chars)]
                 found = pd.DataFrame(rows, columns=["row", "start", "end", "high", "low"])
                 owner = part[["doc_id", "version"]].iloc[found.pop("row")].reset_index(drop=True)
                 yield found.assign(doc=owner["doc_id"], version=owner["version"])
 
+    def find_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for doc, version, text, spans in zip(frame["doc_id"].astype("Int64"), frame["version"], frame["text"], frame["spans"]):
+                runs = _runs(text, [(s["start"], s["end"]) for s in spans])
+                if len(runs):
+                    yield runs.assign(doc=pd.Series([doc] * len(runs), dtype="Int64"), version=version)
+
+    schema = "high long, low long, doc long, version int, start int, end int"
     source = docs.select("doc_id", text_version(F.col("text")).alias("version"), "text")
-    found = stage(source.mapInPandas(find, "high long, low long, doc long, version int, start int, end int"), "text-units")
-    first = (
-        found.groupBy("high", "low")
-        .agg(F.min(F.struct("doc", "start", "version")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("high", "low", "first")
-    )
-    later = found.join(first, ["high", "low"]).where(~F.struct("doc", "start", "version").eqNullSafe(F.col("first")))
-    return later.select("doc", "version", "start", "end")
+    later = stage(_later(stage(source.mapInPandas(find, schema), "text-units")), "repeated-units")
+    anchored = with_spans(docs, later).where(F.exists("spans", lambda s: s["end"] == ANCHOR))
+    runs = stage(anchored.withColumn("version", text_version(F.col("text"))).mapInPandas(find_runs, schema), "word-runs")
+    return later.where(F.col("end") != ANCHOR).unionByName(_later(runs))
 
 
 def remove_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

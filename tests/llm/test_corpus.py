@@ -122,6 +122,16 @@ def test_later_units_go_with_their_offsets(docs):
         assert rows[i]["text"] == "".join(c for at, c in enumerate(text or "") if at not in cut)
 
 
+def test_passages_pasted_within_sentences_go_whole(spark):
+    passage = words(70)
+    texts = [f"{words(30)} {passage} {words(40)}", f"{words(11)} {passage.upper()} {words(23)}", "  " + words(30), "ab " * 200]
+    rows = passage_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    removed = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["removed"]] for r in rows}
+    assert removed[0] == [] and removed[1] == [passage.upper()]
+    # The only copy of an indented line stays, and so does the first run of a text that repeats itself.
+    assert removed[2] == [] and len(removed[3]) == 1 and len(removed[3][0].split()) == 150
+
+
 @pytest.mark.parametrize("crowd", [1, 10_000])
 def test_repeated_byte_strings_match_a_full_count(docs, monkeypatch, crowd):
     monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
