@@ -136,11 +136,16 @@ class PassageIndex:
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, passage id, start, end, edits) of every match, the best of those that overlap."""
-        for row, codes, offset in self._chunks(texts):
+        for row, codes, offset, length in self._chunks(texts):
             for passage, diagonals in self.bands(codes):
                 last = -1
                 kept: list[tuple[int, int, int]] = []
-                for start, end, edits in sorted(self.align(codes, passage, diagonals)):
+                found = []
+                for start, end, edits in self.align(codes, passage, diagonals):
+                    # A match may reach into the gaps around its text, but its middle never does.
+                    number = int(np.searchsorted(offset, (start + end) // 2, "right")) - 1
+                    found.append((max(start, int(offset[number])), min(end, int(offset[number] + length[number])), edits))
+                for start, end, edits in sorted(found):
                     if kept and start < last:
                         if edits < kept[-1][2]:
                             kept[-1] = (start, end, edits)
@@ -151,21 +156,22 @@ class PassageIndex:
                     number = int(np.searchsorted(offset, start, "right")) - 1
                     yield row + number, self.ids[passage], start - int(offset[number]), end - int(offset[number]), edits
 
-    def _chunks(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Texts laid end to end, with gaps that no match can bridge: (first text, codes, offsets)."""
+    def _chunks(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Texts laid end to end, with gaps that no match can bridge: (first text, codes, offsets, lengths)."""
         gap = np.zeros(int(self.edits.max(initial=0)) + Q, np.uint8)
         parts: list[np.ndarray] = []
-        offsets, size, first = [], 0, 0
+        offsets, lengths, size, first = [], [], 0, 0
         for row, text in enumerate(texts):
             codes = encode(text or "", self.classes)
             offsets.append(size)
+            lengths.append(len(codes))
             parts += [codes, gap]
             size += len(codes) + len(gap)
             if size >= CHUNK_CHARS:
-                yield first, np.concatenate(parts), np.array(offsets)
-                parts, offsets, size, first = [], [], 0, row + 1
+                yield first, np.concatenate(parts), np.array(offsets), np.array(lengths)
+                parts, offsets, lengths, size, first = [], [], [], 0, row + 1
         if parts:
-            yield first, np.concatenate(parts), np.array(offsets)
+            yield first, np.concatenate(parts), np.array(offsets), np.array(lengths)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

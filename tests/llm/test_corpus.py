@@ -114,6 +114,14 @@ def test_edited_benchmark_passages_are_found(spark, docs):
     assert TEXTS[10][row["start"] : row["end"]] == PASSAGE and row["edits"] == 0
 
 
+def test_leaks_that_lack_their_first_characters_stay_in_their_text():
+    passage = words(40)
+    texts = [words(50), passage[2:], passage[:-2], words(50), f"{passage[1:]} {words(9)}"]
+    found = list(decontamination.PassageIndex([7], [passage]).search(texts))
+    assert [f[0] for f in found] == [1, 2, 4]
+    assert all(texts[row][start:end] in passage and start == 0 for row, _, start, end, _ in found)
+
+
 def test_later_units_go_with_their_offsets(docs):
     rows = {r["doc_id"]: r for r in passage_dedup.remove_repeats(docs).collect()}
     assert rows[8]["text"] == PASSAGE and rows[9]["text"] == "" and rows[0]["text"] == "" and rows[7]["removed"] == []
