@@ -12,6 +12,7 @@ documents for each block.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,7 +112,11 @@ class PassageIndex:
             yield passage, (starts[owner == passage] % wide) * self.band - self.length.max()
 
     def align(self, codes: np.ndarray, passage: int, diagonals: np.ndarray) -> list[tuple[int, int, int]]:
-        """(start, end, edits) of the best match in each band of two strips from ``diagonals`` on."""
+        """(start, end, edits) of the matches in each band of two strips from ``diagonals`` on.
+
+        A band can hold several copies of a short passage, so every end counts that takes fewer edits than
+        the ends around it.
+        """
         item, edits = self.codes[passage], int(self.edits[passage])
         width = 2 * self.band + 2 * edits + 1
         step = max(1, CHUNK_CELLS // (len(item) + width))
@@ -127,31 +132,27 @@ class PassageIndex:
                 following = cells + np.where(window[:, i : i + width] == code, 0, one)
                 following[:, :-1] = np.minimum(following[:, :-1], cells[:, 1:] + one)
                 cells = np.minimum.accumulate(following - slope, axis=1) + slope
-            best = cells.argmin(1)
-            least = cells[np.arange(len(first)), best]
-            for ok, f, b, cell in zip((least >> 20) <= edits, first, best, least):
-                if ok:
-                    found.append((max(0, int(f + (cell & (one - 1)))), min(len(codes), int(f + b + len(item))), int(cell >> 20)))
+            least = np.pad(cells >> 20, ((0, 0), (1, 1)), constant_values=len(item) + 1)
+            here = least[:, 1:-1]
+            for row, place in np.argwhere((here <= edits) & (here < least[:, :-2]) & (here <= least[:, 2:])).tolist():
+                cell, f = int(cells[row, place]), int(first[row])
+                found.append((max(0, f + (cell & int(one - 1))), min(len(codes), f + place + len(item)), cell >> 20))
         return found
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, passage id, start, end, edits) of every match, the best of those that overlap."""
         for row, codes, offset, length in self._chunks(texts):
             for passage, diagonals in self.bands(codes):
-                last = -1
-                kept: list[tuple[int, int, int]] = []
-                found = []
+                found = set()
                 for start, end, edits in self.align(codes, passage, diagonals):
                     # A match may reach into the gaps around its text, but its middle never does.
                     number = int(np.searchsorted(offset, (start + end) // 2, "right")) - 1
-                    found.append((max(start, int(offset[number])), min(end, int(offset[number] + length[number])), edits))
-                for start, end, edits in sorted(found):
-                    if kept and start < last:
-                        if edits < kept[-1][2]:
-                            kept[-1] = (start, end, edits)
-                    else:
-                        kept.append((start, end, edits))
-                    last = kept[-1][1]
+                    found.add((edits, max(start, int(offset[number])), min(end, int(offset[number] + length[number]))))
+                kept: list[tuple[int, int, int]] = []
+                for edits, start, end in sorted(found):
+                    at = bisect_left(kept, (start,))
+                    if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+                        kept.insert(at, (start, end, edits))
                 for start, end, edits in kept:
                     number = int(np.searchsorted(offset, start, "right")) - 1
                     yield row + number, self.ids[passage], start - int(offset[number]), end - int(offset[number]), edits

@@ -122,6 +122,12 @@ def test_leaks_that_lack_their_first_characters_stay_in_their_text():
     assert all(texts[row][start:end] in passage and start == 0 for row, _, start, end, _ in found)
 
 
+def test_every_copy_of_a_short_passage_is_found_beside_a_long_one():
+    short, long = words(40)[:50], words(200)[:900]
+    found = list(decontamination.PassageIndex([1, 2], [short, long]).search([f"{short}{short[:25]}#{short[26:]}{short}"]))
+    assert found == [(0, 1, 0, 50, 0), (0, 1, 50, 100, 1), (0, 1, 100, 150, 0)]
+
+
 def test_later_units_go_with_their_offsets(docs):
     rows = {r["doc_id"]: r for r in passage_dedup.remove_repeats(docs).collect()}
     assert rows[8]["text"] == PASSAGE and rows[9]["text"] == "" and rows[0]["text"] == "" and rows[7]["removed"] == []
