@@ -7,7 +7,7 @@ variable of the field. Neighbours in the text form the chain; skip edges join me
 equal or similar, however far apart, and share a potential that favours equal labels. Loopy message
 passing gives every mention's label, with the patterns' own finds as evidence.
 
-The potentials are fitted piece by piece on the mentions of at most ``MAX_TRAINING`` documents.
+The potentials are fitted piece by piece on counts of the mentions of all documents.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from snapline.llm.common import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-MAX_TRAINING = 20_000
 #: Equal and unequal labels assumed among similar mentions before any are counted.
 SKIP_PRIOR = (20.0, 1.0)
 #: Added mentions need this posterior probability.
@@ -168,9 +167,7 @@ class Field:
 
 
 def fit(docs: DataFrame) -> Field:
-    """Fit each potential on its own piece of the training documents' mentions."""
-    n = docs.count()
-    chosen = docs.where(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, MAX_TRAINING / max(n, 1))))
+    """Fit each potential on its own piece of the documents' mentions."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shapes: dict[tuple, int] = {}
@@ -196,7 +193,7 @@ def fit(docs: DataFrame) -> Field:
         rows += [("chain", [int(a), int(b)], float(chain[a, b])) for a, b in np.argwhere(chain)]
         yield pd.DataFrame(rows + [("skip", [i], float(n)) for i, n in enumerate(skip)], columns=["piece", "of", "n"])
 
-    pieces = chosen.select("text").mapInPandas(count, "piece string, of array<int>, n double").groupBy("piece", "of").agg(F.sum("n").alias("n")).orderBy("piece", "of").collect()
+    pieces = docs.select("text").mapInPandas(count, "piece string, of array<int>, n double").groupBy("piece", "of").agg(F.sum("n").alias("n")).orderBy("piece", "of").collect()
     chain, skip = np.ones((OTHER + 1, OTHER + 1)), np.array(SKIP_PRIOR)
     shapes = [(r["of"][:-1], r["of"][-1], r["n"]) for r in pieces if r["piece"] == "shape"]
     for r in pieces:

@@ -179,6 +179,12 @@ def test_similar_mentions_share_a_label(spark):
     assert rows[0]["n_phone"] == 1 and rows[1]["spans"] == rows[2]["spans"] == ""
 
 
+def test_rare_personal_data_counts_alike_in_a_large_corpus(spark):
+    rare = spark.createDataFrame([(f"user.{i}@mail{i}.example.com, +1 (200) 555-{1000 + i}, user.{i}@mail{i}.example.com {i + 1000000}",) for i in range(50)], "text string")
+    few, many = pii.fit(rare), pii.fit(rare.unionByName(spark.range(60_000).select(F.concat(F.lit("Clean text "), "id").alias("text"))))
+    assert np.allclose(few.shape, many.shape) and np.allclose(few.chain, many.chain) and np.allclose(few.skip, many.skip)
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rows = [(i, f"{words(40)} {'zorgul' if i % 4 == 0 else ''}{RNG.choice('abc')} {words(40)}") for i in range(600)] + [(600, None), (601, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
