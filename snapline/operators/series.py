@@ -41,3 +41,25 @@ def day_runs(df: DataFrame, group: list[str], day: str, day_index: str | None =
     idx = F.col(day_index) if day_index else F.datediff(F.col(day), F.lit("1970-01-01"))
     w = Window.partitionBy(*group).orderBy(day)
     return df.withColumn("run_id", idx - F.row_number().over(w))
+
+
+def bursts(events: DataFrame, group: str, time: str, gap_seconds: int, values: dict[str, str]) -> DataFrame:
+    """Runs of events of a group, each at most ``gap_seconds`` after the one before it.
+
+    Returns ``burst_start``, ``burst_end`` and ``events`` per run, and for each of ``values`` (name to
+    column) the mean of its non-null values. Events within one slot of the gap's length always belong together,
+    so they are aggregated first; a group with a third of all events is then only as long as its slots.
+    """
+    micros = F.unix_micros(time)
+    slot = F.floor(micros / F.lit(gap_seconds * 1_000_000)).alias("_slot")
+    parts = [column for name, c in values.items() for column in (F.sum(c).alias(f"_sum_{name}"), F.count(c).alias(f"_n_{name}"))]
+    slots = events.groupBy(group, slot).agg(F.min(time).alias("_start"), F.max(time).alias("_end"), F.count(F.lit(1)).alias("_events"), *parts)
+    in_order = Window.partitionBy(group).orderBy("_slot")
+    before = F.lag("_end").over(in_order)
+    starts = before.isNull() | (F.unix_micros("_start") - F.unix_micros(before) > gap_seconds * 1_000_000)
+    marked = slots.withColumn("_starts", starts.cast("int"))
+    numbered = marked.withColumn("_run", F.sum("_starts").over(in_order))
+    means = [F.try_divide(F.sum(f"_sum_{name}"), F.sum(f"_n_{name}")).alias(name) for name in values]
+    return numbered.groupBy(group, "_run").agg(
+        F.min("_start").alias("burst_start"), F.max("_end").alias("burst_end"), F.sum("_events").alias("events"), *means
+    ).drop("_run")

@@ -201,6 +201,11 @@ def _level_snapshots(docs: DataFrame) -> DataFrame:
     return latest_landing_wins(snaps, ["instant"], ordinal=None)
 
 
+def level_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The index level (``value``) at every snapshot ``instant``."""
+    return _level_snapshots(_docs(spark, root))
+
+
 def index_level_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily open, high, low and close of the index level."""
     snaps = _level_snapshots(_docs(spark, root))

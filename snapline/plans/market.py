@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapline.functions.timestamps import date_after, utc_date
+from snapline.operators.asof import around
 from snapline.plans import funds, gauge, index, news
 from snapline.sources.landed import read_landed
 
@@ -64,3 +65,45 @@ def feed_gap_report(spark: SparkSession, root: str) -> DataFrame:
         F.date_sub("_next", 1).alias("gap_end"),
         (F.datediff("_next", "day") - 1).alias("missing_days"),
     )
+
+
+def backfill_request_plan(spark: SparkSession, root: str, reach_days: int = 9) -> DataFrame:
+    """The fewest requests that cover all days of ``feed_gap_report``.
+
+    A request fetches its first day and up to ``reach_days`` more. Starting each one at the first day
+    that is still missing needs the fewest, since that day must be covered and no later start reaches
+    further. The missing days of a feed are a list bounded by the calendar, walked in order.
+    """
+    missing = feed_gap_report(spark, root).select("feed", F.explode(F.sequence("gap_start", "gap_end")).alias("day"))
+    listed = missing.groupBy("feed").agg(F.array_sort(F.collect_set("day")).alias("days"))
+
+    def add(requests, day):
+        last = F.try_element_at(requests, F.lit(-1))
+        fits = F.coalesce(F.datediff(day, last["start"]) <= reach_days, F.lit(False))
+        begun = F.struct(day.alias("start"), day.alias("end"), F.lit(1).alias("days"))
+        longer = F.struct(last["start"].alias("start"), day.alias("end"), (last["days"] + 1).alias("days"))
+        done = F.slice(requests, 1, F.greatest(F.size(requests) - fits.cast("int"), F.lit(0)))
+        return F.concat(done, F.array(F.when(fits, longer).otherwise(begun)))
+
+    none = F.array().cast("array<struct<start:date,end:date,days:int>>")
+    requests = listed.select("feed", F.posexplode(F.aggregate("days", none, add)).alias("i", "r"))
+    return requests.select(
+        "feed", (F.col("i") + 1).alias("request_no"), F.col("r.start").alias("request_start"), F.col("r.end").alias("request_end"),
+        F.col("r.days").alias("missing_days"),
+    )
+
+
+def index_reaction_to_news(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """Per article: the index level last seen before it, the first one ``minutes`` after it, and the move between them."""
+    articles = news.dated_articles(spark, root).select("url", "time_published")
+    levels = index.level_snapshots(spark, root).select(F.col("instant").alias("at"), F.col("value").alias("level"))
+    wait = F.expr(f"INTERVAL {minutes} MINUTES")
+    times = articles.select(F.col("time_published").alias("at"))
+    before = around(times, levels, "at", ["level"]).select(F.col("at").alias("time_published"), "before")
+    after = around(times.select((F.col("at") + wait).alias("at")), levels, "at", ["level"]).select((F.col("at") - wait).alias("time_published"), "after")
+    joined = articles.join(before, "time_published").join(after, "time_published")
+    return joined.select(
+        "url", "time_published", F.col("before.at").alias("before_at"), F.col("before.level").alias("level_before"),
+        F.col("after.at").alias("after_at"), F.col("after.level").alias("level_after"),
+        F.try_divide("after.level", "before.level").alias("_ratio"),
+    ).select("*", (F.col("_ratio") - 1).alias("reaction")).drop("_ratio")

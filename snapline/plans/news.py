@@ -499,3 +499,33 @@ def news_gauge_lead_lag(spark: SparkSession, root: str, window_pairs: int = 30)
         n.alias("pairs"),
         F.when((n >= 2) & ~F.isnan(r), r).alias("correlation"),
     )
+
+
+# ---------------------------------------------------------------- watchlists
+
+
+def ticker_sets(articles: DataFrame) -> DataFrame:
+    """(url, item_id, tickers) of every distinct article with a ticker: different tickers, sorted."""
+    tickers = F.array_sort(F.array_distinct(F.filter(F.col("ticker_sentiment.ticker"), lambda t: t.isNotNull())))
+    return distinct_articles(articles).select("url", "item_id", tickers.alias("tickers")).where(F.size("tickers") > 0)
+
+
+def watchlist_matches(articles: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Every article with each watchlist (list_id, tickers) whose tickers it all mentions.
+
+    Articles with the same tickers are matched as one, and so are equal lists. A list is looked up by
+    the one of its tickers that the fewest sets mention, so lists that share a common ticker do not
+    meet every article with it. Null tickers are ignored; lists without a ticker match nothing.
+    """
+    found = ticker_sets(articles)
+    sets = materialize(found.select("tickers").distinct())
+    rarity = sets.select(F.explode("tickers").alias("ticker")).groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+    wanted = F.array_sort(F.array_distinct(F.filter("tickers", lambda t: t.isNotNull())))
+    lists = watchlists.select("list_id", wanted.alias("wanted")).where(F.size("wanted") > 0)
+    # A list with a ticker that no article mentions has nothing to look up.
+    known = lists.select("wanted").distinct().select("wanted", F.explode("wanted").alias("ticker")).join(rarity, "ticker")
+    anchors = known.groupBy("wanted").agg(F.min(F.struct("n", "ticker")).alias("least"), F.count(F.lit(1)).alias("found"))
+    anchors = anchors.where(F.col("found") == F.size("wanted")).select("wanted", F.col("least.ticker").alias("ticker"))
+    candidates = sets.select("tickers", F.explode("tickers").alias("ticker")).join(anchors, "ticker")
+    covered = candidates.where(F.size(F.array_except("wanted", "tickers")) == 0).select("tickers", "wanted")
+    return covered.join(lists, "wanted").join(found, "tickers").select("list_id", "url", F.size("wanted").alias("list_size"))

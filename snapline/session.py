@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; event dates in this library are UTC dates."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the settings that results depend on: event dates are UTC dates, and of a JSON member named twice the last counts."""
+    for name, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapline.operators.once import compute_once
+
 GAUGE_RECORD = "struct<value:variant,value_classification:string,update_time:string,timestamp:string>"
 
 ASSET_RECORD = (
@@ -21,15 +23,18 @@ ASSET_RECORD = (
 ENVELOPE = ["is_json", "payload", "data_shape", "error_code"]
 
 
-def complete_json(body: Column) -> Column:
-    """The variant of a text that is one whole JSON value; null for anything else.
+def complete_json(docs: DataFrame, name: str, body: str = "body") -> DataFrame:
+    """Add the variant of a text that is one whole JSON value; null for anything else.
 
     Parsers stop at the end of the first value and ignore what follows it. Wrapped in an array, the
-    text must therefore be the only element, and an element added behind it must be reached.
+    text must therefore be the only element, and an element added behind it must be reached. Each
+    text is parsed once, whatever reads the variant or filters by it.
     """
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     followed = F.when(alone, F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))))
-    return F.when(F.try_variant_get(followed, "$[1]", "int") == 0, F.try_variant_get(followed, "$[0]", "variant"))
+    parsed = compute_once(docs, _followed=followed)
+    whole = F.when(F.try_variant_get("_followed", "$[1]", "int") == 0, F.try_variant_get("_followed", "$[0]", "variant"))
+    return compute_once(parsed, **{name: whole}).drop("_followed")
 
 
 def is_object(v: Column | str) -> Column:
@@ -53,9 +58,9 @@ def with_envelope(docs: DataFrame, body: str = "body") -> DataFrame:
     ``is_json`` tells whether it is one complete object, ``payload`` is its data as a variant,
     ``data_shape`` the kind of the data ('object', 'array', 'null', 'absent' or 'other') and
     ``error_code`` the status code as text. All but ``is_json`` are null when it is no such object.
-    An object that names a member twice is ambiguous and does not count as JSON.
+    Of members with the same name the last one counts.
     """
-    parsed = docs.withColumn("_document", complete_json(F.col(body)))
+    parsed = complete_json(docs, "_document", body)
     parsed = parsed.withColumn("is_json", is_object("_document"))
     parsed = parsed.withColumn("payload", F.when(F.col("is_json"), F.try_variant_get("_document", "$.data", "variant")))
     shape = (
