@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +55,16 @@ def digest(*values: Column) -> list[Column]:
     return [F.xxhash64(*values), F.xxhash64(F.lit(1), *values)]
 
 
-def integers(values: pd.Series) -> list[int | None]:
-    """The column as Python integers, with None for nulls."""
-    return [None if missing else int(v) for v, missing in zip(values, values.isna())]
+def keyed(docs: DataFrame) -> DataFrame:
+    """(doc, missing, text) of documents: the id, 0 where it is null, and whether it is.
+
+    pandas turns integers beside a null into floats, which rounds large ids. Split in two columns they
+    pass through Python as they are; ``with_ids`` puts them together again.
+    """
+    return docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc"), F.col("doc_id").isNull().alias("missing"), "text")
+
+
+def with_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``doc_id`` first, in place of the columns ``doc`` and ``missing``."""
+    rest = [c for c in rows.columns if c not in ("doc", "missing")]
+    return rows.select(F.when(~F.col("missing"), F.col("doc")).alias("doc_id"), *rest)

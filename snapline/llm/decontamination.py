@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm.common import integers, read_table
+from snapline.llm.common import keyed, read_table, with_ids
 
 Q = 8
 EDIT_SHARE = 0.1
@@ -30,21 +30,22 @@ BLOCK_CHARS = 4_000_000
 #: Characters of documents, matches and alignment cells held at once by a task.
 CHUNK_CHARS, CHUNK_MATCHES, CHUNK_CELLS = 1 << 20, 1 << 22, 1 << 21
 HASH_BITS = 22
+#: Stands between texts; no character has this code.
+GAP = np.uint32(0xFFFFFFFF)
 
 
-def _character_classes() -> np.ndarray:
-    """One of 255 classes for each code point, the same for both cases of a letter; blanks are spaces."""
-    classes = np.arange(1 << 16, dtype=np.uint32)
+def _lower_case() -> np.ndarray:
+    """The lower case of each code point below 2^16; blanks are spaces."""
+    lower = np.arange(1 << 16, dtype=np.uint32)
     for code in range(1 << 16):
         if not 0xD800 <= code < 0xE000:
             low = chr(code).lower()
-            classes[code] = 32 if chr(code).isspace() else ord(low) if len(low) == 1 else code
-    return (classes % 255 + 1).astype(np.uint8)
+            lower[code] = 32 if chr(code).isspace() else ord(low) if len(low) == 1 else code
+    return lower
 
 
-def encode(text: str, classes: np.ndarray) -> np.ndarray:
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return classes[np.minimum(codes, len(classes) - 1)]
+def characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 def _grams(codes: np.ndarray) -> np.ndarray:
@@ -59,10 +60,13 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 class PassageIndex:
     """The q-grams of a block of benchmark passages."""
 
-    def __init__(self, ids: list[int | None], texts: list[str]):
-        self.ids = ids
-        self.classes = _character_classes()
-        self.codes = [encode(t, self.classes) for t in texts]
+    def __init__(self, ids: list[str | None], texts: list[str]):
+        self.ids, self.texts = ids, texts
+        self.lower = _lower_case()
+        # The filter tells characters apart by 255 classes, the alignment by themselves.
+        self.classes = (self.lower % 255 + 1).astype(np.uint8)
+        self.exact = [self.fold(characters(t)) for t in texts]
+        self.codes = [self.classes[np.minimum(characters(t), len(self.classes) - 1)] for t in texts]
         self.length = np.array([len(c) for c in self.codes], np.int64)
         self.edits = np.minimum((self.length * EDIT_SHARE).astype(np.int64), (self.length - Q) // Q)
         self.bound = self.length - Q + 1 - self.edits * Q
@@ -77,6 +81,9 @@ class PassageIndex:
         self.known = np.zeros(1 << HASH_BITS, bool)
         self.known[_slot(self.grams)] = True
 
+    def fold(self, chars: np.ndarray) -> np.ndarray:
+        return np.where(chars < len(self.lower), self.lower[np.minimum(chars, len(self.lower) - 1)], chars)
+
     def bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(passage, band) pairs of a document or chunk that reach the passage's bound."""
         grams = _grams(codes)
@@ -111,20 +118,20 @@ class PassageIndex:
         for passage in np.unique(owner):
             yield passage, (starts[owner == passage] % wide) * self.band - self.length.max()
 
-    def align(self, codes: np.ndarray, passage: int, diagonals: np.ndarray) -> list[tuple[int, int, int]]:
+    def align(self, chars: np.ndarray, passage: int, diagonals: np.ndarray) -> list[tuple[int, int, int]]:
         """(start, end, edits) of the matches in each band of two strips from ``diagonals`` on.
 
         A band can hold several copies of a short passage, so every end counts that takes fewer edits than
         the ends around it.
         """
-        item, edits = self.codes[passage], int(self.edits[passage])
+        item, edits = self.exact[passage], int(self.edits[passage])
         width = 2 * self.band + 2 * edits + 1
         step = max(1, CHUNK_CELLS // (len(item) + width))
         found = []
         for begin in range(0, len(diagonals), step):
             first = diagonals[begin : begin + step] - edits
             where = first[:, None] + np.arange(len(item) + width)
-            window = np.where((where >= 0) & (where < len(codes)), codes[np.clip(where, 0, len(codes) - 1)], 0)
+            window = np.where((where >= 0) & (where < len(chars)), self.fold(chars[np.clip(where, 0, len(chars) - 1)]), GAP)
             # A cell holds edits and start together, so the least cell also knows where it began.
             one, slope = np.int64(1) << 20, np.arange(width, dtype=np.int64) << 20
             cells = np.broadcast_to(np.arange(width, dtype=np.int64), (len(first), width)).copy()
@@ -136,15 +143,16 @@ class PassageIndex:
             here = least[:, 1:-1]
             for row, place in np.argwhere((here <= edits) & (here < least[:, :-2]) & (here <= least[:, 2:])).tolist():
                 cell, f = int(cells[row, place]), int(first[row])
-                found.append((max(0, f + (cell & int(one - 1))), min(len(codes), f + place + len(item)), cell >> 20))
+                found.append((max(0, f + (cell & int(one - 1))), min(len(chars), f + place + len(item)), cell >> 20))
         return found
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, passage id, start, end, edits) of every match, the best of those that overlap."""
-        for row, codes, offset, length in self._chunks(texts):
+        for row, chars, offset, length in self._chunks(texts):
+            codes = np.where(chars == GAP, 0, self.classes[np.minimum(chars, len(self.classes) - 1)]).astype(np.uint8)
             for passage, diagonals in self.bands(codes):
                 found = set()
-                for start, end, edits in self.align(codes, passage, diagonals):
+                for start, end, edits in self.align(chars, passage, diagonals):
                     # A match may reach into the gaps around its text, but its middle never does.
                     number = int(np.searchsorted(offset, (start + end) // 2, "right")) - 1
                     found.add((edits, max(start, int(offset[number])), min(end, int(offset[number] + length[number]))))
@@ -158,12 +166,12 @@ class PassageIndex:
                     yield row + number, self.ids[passage], start - int(offset[number]), end - int(offset[number]), edits
 
     def _chunks(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Texts laid end to end, with gaps that no match can bridge: (first text, codes, offsets, lengths)."""
-        gap = np.zeros(int(self.edits.max(initial=0)) + Q, np.uint8)
+        """Texts laid end to end, with gaps that no match can bridge: (first text, characters, offsets, lengths)."""
+        gap = np.zeros(int(self.edits.max(initial=0)) + Q, np.uint32) + GAP
         parts: list[np.ndarray] = []
         offsets, lengths, size, first = [], [], 0, 0
         for row, text in enumerate(texts):
-            codes = encode(text or "", self.classes)
+            codes = characters(text or "")
             offsets.append(size)
             lengths.append(len(codes))
             parts += [codes, gap]
@@ -187,28 +195,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_CHARS)
     numbered = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(max(1, 2 * blocks - 1))))
-    schema = "doc_id long, item_id long, start int, end int, edits int"
+    schema = "doc long, missing boolean, item_id string, start int, end int, edits int"
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(max(0, 2 * blocks - 1)):
-        passages = numbered.where(F.col("block") == block).orderBy("item_id", "text").toPandas()
+        passages = numbered.where(F.col("block") == block).orderBy("item_id", "text").select(F.col("item_id").cast("string"), "text").toPandas()
         if passages.empty:
             continue
-        sent = docs.sparkSession.sparkContext.broadcast((integers(passages["item_id"]), passages["text"].tolist()))
+        sent = docs.sparkSession.sparkContext.broadcast((passages["item_id"].tolist(), passages["text"].tolist()))
 
         def search(frames: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             index = PassageIndex(*sent.value)
             for frame in frames:
-                ids = integers(frame["doc_id"])
-                rows = [(ids[i], *rest) for i, *rest in index.search(frame["text"].tolist())]
-                found = pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
-                yield found.astype({"doc_id": "Int64", "item_id": "Int64"})
+                docs_of, missing = frame["doc"].tolist(), frame["missing"].tolist()
+                rows = [(docs_of[i], missing[i], *rest) for i, *rest in index.search(frame["text"].tolist())]
+                yield pd.DataFrame(rows, columns=["doc", "missing", "item_id", "start", "end", "edits"])
 
-        found = found.unionByName(docs.select("doc_id", "text").mapInPandas(search, schema))
-    return found
+        found = found.unionByName(keyed(docs).mapInPandas(search, schema))
+    return with_ids(found).withColumn("item_id", F.col("item_id").cast("long"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+    """``docs`` without the documents that hold a benchmark passage.
+
+    A null ``doc_id`` is an id like others, so rows that share it or repeat an id go together. Null and
+    empty texts stay. Without passages all rows stay; an empty table gives an empty result.
+    """
     hit = benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("_hit")).distinct()
     return docs.join(hit, docs["doc_id"].eqNullSafe(F.col("_hit")), "left_anti")
 

@@ -1,13 +1,14 @@
 """Removal of repeated lines, sentences and passages, keeping the earliest occurrence of each.
 
 A unit is a line, a sentence within one, or any run of ``RUN_WORDS`` words, wherever it starts. It
-is normalised (lower case, single blanks) and hashed; digests are grouped over all documents with
-map-side aggregation, and every occurrence after the first by document id and position is removed.
+is normalised (lower case, single blanks) and hashed; digests are grouped over all documents, and
+every occurrence after the first by document id and position is removed.
 
 Hashing the run at every word would give as many rows as there are words. Each run therefore names
-an anchor, the shorter run within it that has the least hash. Equal runs have equal anchors, so only
-runs whose anchor occurs more than once are hashed. Runs inside a repeated line, sentence or text
-are left out too: they go with it, and its first copy holds them earlier.
+an anchor, the shorter run within it that has the least hash, and the runs around one anchor make a
+stretch. Equal runs have equal anchors. So an anchor that occurs once settles its runs, and equal
+stretches are settled by one digest, whose later copies go whole. Single runs are hashed only where
+stretches around the same anchor differ, and only in the first copy of each.
 """
 
 from __future__ import annotations
@@ -19,20 +20,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapline.llm.common import read_table, stage
-from snapline.llm.spans import cut, text_version, with_spans
+from snapline.llm.common import FREQUENT, read_table, stage
+from snapline.llm.spans import cut, places
 
 MIN_CHARS = 40
 #: Words of a passage that is found wherever it stands, and of its anchor.
-RUN_WORDS, ANCHOR_WORDS = 50, 16
+RUN_WORDS, ANCHOR_WORDS = 50, 8
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"[^\s.!?][^.!?]*[.!?]*")
 WORD = re.compile(r"\S+")
-#: The end of a row that holds an anchor; its start counts words.
-ANCHOR = -1
+#: One row in so many is looked at to find very frequent digests.
+SAMPLED = 256
 
 
 def _digest(unit: str) -> tuple[int, int]:
@@ -85,50 +86,63 @@ def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return within.argmin(1) + np.arange(len(within)), short
 
 
-def _text_rows(text: str, min_chars: int) -> Iterator[tuple[int, int, int, int]]:
-    """The units of a text, the text itself if it holds a run, and its anchors."""
-    yield from units(text, min_chars)
-    words = text.lower().split()
+def _stretches(hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(first word, end word, anchor, digest) of the runs around each anchor."""
+    where, short = _anchors(hashes)
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(where)) + 1, [len(where)]]) if len(where) else [0]
+    for first, last in zip(edges[:-1], edges[1:]):
+        end = int(last) - 1 + RUN_WORDS
+        yield int(first), end, int(short[where[first]].view(np.int64)), xxhash.xxh3_64_intdigest(hashes[first:end].tobytes()) - (1 << 63)
+
+
+def _text_rows(text: str, min_chars: int) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """(start, end, own end, first word, digest, second digest) of the units, of the text itself and of its stretches.
+
+    ``own end`` is where the first run of a stretch ends, and ``first word`` its place; that of a unit
+    is -1. The first digest of a stretch is that of its anchor.
+    """
+    for start, end, high, low in units(text, min_chars):
+        yield start, end, end, -1, high, low
+    words = [word.span() for word in WORD.finditer(text)]
     if len(words) < RUN_WORDS:
         return
-    yield len(text) - len(text.lstrip()), len(text.rstrip()), *_digest(" ".join(words))
-    places, short = _anchors(_word_hashes(words))
-    places = np.unique(places)
-    for place, value in zip(places.tolist(), short[places].view(np.int64).tolist()):
-        yield place, ANCHOR, value, 0
-
-
-def _runs(text: str, spans: list[tuple[int, int]]) -> pd.DataFrame:
-    """The runs with one of the anchors in ``spans``, but for those inside another of the spans."""
-    hashes = _word_hashes(text.lower().split())
-    places, _ = _anchors(hashes)
-    at = np.flatnonzero(np.isin(places, [start for start, end in spans if end == ANCHOR]))
-    edges = np.array([word.span() for word in WORD.finditer(text)], np.int64).reshape(-1, 2)
-    start, end = edges[at, 0], edges[at + RUN_WORDS - 1, 1]
-    # The furthest end of the spans that start before each run.
-    gone = sorted(span for span in spans if span[1] != ANCHOR)
-    reach = np.maximum.accumulate([0, *(b for _, b in gone)])
-    # Words at the border of a span may be cut by it, so runs that touch the border stay.
-    alone = reach[np.searchsorted([a for a, _ in gone], start)] <= end
-    high, low = (_run_hashes(hashes, RUN_WORDS, seed).view(np.int64)[at[alone]] for seed in (2, 3))
-    return pd.DataFrame({"high": high, "low": low, "start": start[alone], "end": end[alone]})
-
-
-def _later(found: DataFrame) -> DataFrame:
-    """(doc, version, start, end) of every unit after its first occurrence, and of all repeated anchors.
-
-    What overlaps the first occurrence itself stays.
+    plain = text.lower().split()
+    yield words[0][0], words[-1][1], words[-1][1], -1, *_digest(" ".join(plain))
+    for first, end, anchor, digest in _stretches(_word_hashes(plain)):
+        yield words[first][0], words[end - 1][1], words[first + RUN_WORDS - 1][1], first, anchor, digest
+
+
+def _first_copies(found: DataFrame) -> DataFrame:
+    """(doc, version, start, end, word, look) of what follows from equal digests (``high``, ``low``).
+
+    Every unit after its first occurrence is to be removed; what overlaps the first occurrence itself
+    stays. First copies of stretches that differ around one anchor are to be looked at (``look``).
+    Digests that hold more than one row in ``FREQUENT`` are found in a sample; they are reduced before
+    they are shuffled, and the others meet in a single shuffle. The sample decides only the way.
     """
-    first = (
-        found.groupBy("high", "low")
-        .agg(F.min(F.struct("doc", "start", "version", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("high", "low", "first")
-    )
-    same = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("version") == F.col("first.version"))
-    is_anchor = F.col("end") == ANCHOR
-    start = F.when(same & ~is_anchor, F.greatest("start", "first.end")).otherwise(F.col("start"))
-    return found.join(first, ["high", "low"]).select("doc", "version", start.alias("start"), "end").where(is_anchor | (F.col("start") < F.col("end")))
+    total = found.count()
+    some = found.where(F.pmod(F.xxhash64("doc", "start", "high"), F.lit(SAMPLED)) == 0).groupBy("high").count()
+    often = F.broadcast(stage(some.where(F.col("count") * FREQUENT * SAMPLED > total).select("high").limit(4 * FREQUENT), "frequent-digests"))
+    at = F.struct("doc", "start", "version", "own_end").alias("first")
+
+    frequent = found.join(often, "high", "left_semi")
+    first = frequent.groupBy("high", "low").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.join(first.groupBy("high").agg(F.count(F.lit(1)).alias("kinds")), "high")
+    judged = frequent.join(first, ["high", "low"])
+
+    rare = found.join(often, "high", "left_anti").repartition("high")
+    alike = rare.withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("high"))).where(F.col("all") > 1)
+    same = Window.partitionBy("high", "low")
+    alike = alike.withColumn("first", F.min(at).over(same)).withColumn("n", F.count(F.lit(1)).over(same))
+    alike = alike.withColumn("kinds", F.when(F.col("all") > F.col("n"), 2).otherwise(1)).drop("all")
+
+    every = judged.unionByName(alike)
+    is_first = F.struct("doc", "start", "version", "own_end") == F.col("first")
+    look = is_first & (F.col("word") >= 0) & (F.col("kinds") > 1)
+    beside = (F.col("doc") == F.col("first.doc")) & (F.col("version") == F.col("first.version"))
+    start = F.when(beside & ~is_first, F.greatest("start", "first.own_end")).otherwise(F.col("start")).cast("int")
+    rows = every.where(~is_first | look).select("doc", "version", start.alias("start"), "end", "word", look.alias("look"))
+    return rows.where("start < end")
 
 
 def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -140,23 +154,34 @@ def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             for at in range(0, len(frame), 100):
                 part = frame.iloc[at : at + 100]
                 rows = [(i, *unit) for i, text in enumerate(part["text"]) for unit in _text_rows(text or "", min_chars)]
-                found = pd.DataFrame(rows, columns=["row", "start", "end", "high", "low"])
-                owner = part[["doc_id", "version"]].iloc[found.pop("row")].reset_index(drop=True)
-                yield found.assign(doc=owner["doc_id"], version=owner["version"])
+                found = pd.DataFrame(rows, columns=["row", "start", "end", "own_end", "word", "high", "low"])
+                owner = part[["doc", "version"]].iloc[found.pop("row")].reset_index(drop=True)
+                yield found.assign(doc=owner["doc"], version=owner["version"])
 
     def find_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc, version, text, spans in zip(frame["doc_id"].astype("Int64"), frame["version"], frame["text"], frame["spans"]):
-                runs = _runs(text, [(s["start"], s["end"]) for s in spans])
-                if len(runs):
-                    yield runs.assign(doc=pd.Series([doc] * len(runs), dtype="Int64"), version=version)
-
-    schema = "high long, low long, doc long, version int, start int, end int"
-    source = docs.select("doc_id", text_version(F.col("text")).alias("version"), "text")
-    later = stage(_later(stage(source.mapInPandas(find, schema), "text-units")), "repeated-units")
-    anchored = with_spans(docs, later).where(F.exists("spans", lambda s: s["end"] == ANCHOR))
-    runs = stage(anchored.withColumn("version", text_version(F.col("text"))).mapInPandas(find_runs, schema), "word-runs")
-    return later.where(F.col("end") != ANCHOR).unionByName(_later(runs))
+            for doc, version, text, first in zip(frame["doc"], frame["version"], frame["text"], frame["words"]):
+                hashes = _word_hashes(text.lower().split())
+                where, _ = _anchors(hashes)
+                wanted = np.zeros(len(where) + 1, bool)
+                wanted[np.asarray(first)] = True
+                # The stretch of a run is named by the first run that has its anchor.
+                begins = np.concatenate([[0], np.flatnonzero(np.diff(where)) + 1])
+                at = np.flatnonzero(wanted[begins[np.searchsorted(begins, np.arange(len(where)), "right") - 1]])
+                edges = np.array([word.span() for word in WORD.finditer(text)], np.int64)
+                high, low = (_run_hashes(hashes, RUN_WORDS, seed).view(np.int64)[at] for seed in (2, 3))
+                end = edges[at + RUN_WORDS - 1, 1]
+                yield pd.DataFrame({"high": high, "low": low, "start": edges[at, 0], "end": end, "own_end": end, "word": -1, "doc": doc, "version": version})
+
+    schema = "high long, low long, doc long, version int, start int, end int, own_end int, word int"
+    source = places(docs).drop("missing")
+    judged = stage(_first_copies(stage(source.mapInPandas(find, schema), "text-units")), "repeated-units")
+    differing = stage(judged.where("look").groupBy("doc", "version").agg(F.collect_set("word").alias("words")), "differing-stretches")
+    # Rows that repeat a document are the same text; one of them is enough.
+    texts = source.join(differing, ["doc", "version"])
+    runs = stage(texts.mapInPandas(find_runs, schema).distinct(), "word-runs")
+    columns = ["doc", "version", "start", "end"]
+    return judged.where("NOT look").select(*columns).unionByName(_first_copies(runs).select(*columns))
 
 
 def remove_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -164,7 +189,7 @@ def remove_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     Spans are (start, end) in code points, end exclusive, without overlaps. Null and empty texts
     give an empty text without spans. Of rows that repeat both id and text the first copy stays in
-    all. A null ``doc_id`` ranks first. An empty table gives an empty result.
+    all. A null ``doc_id`` ranks as 0. An empty table gives an empty result.
     """
 
     def row(text: str, spans: list[tuple[int, int]]) -> tuple:

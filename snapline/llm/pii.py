@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm.common import read_table
+from snapline.llm.common import keyed, read_table, with_ids
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
@@ -237,10 +237,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 counts = [sum(m[2] == kind for m in known) for kind in range(OTHER)]
                 rows.append((*counts, _listed(known), _listed(sorted([*known, *added], key=lambda m: (m[0], m[2])))))
             made = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base", "spans"], index=frame.index)
-            made.insert(0, "doc_id", frame["doc_id"])
-            yield made
+            yield made.assign(doc=frame["doc"], missing=frame["missing"])
 
-    return source.mapInPandas(find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, spans string")
+    return with_ids(keyed(source).mapInPandas(find, "doc long, missing boolean, n_email long, n_ip long, n_card long, n_phone long, base string, spans string"))
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -233,13 +233,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names its near-duplicate group.
+    """One document of each near-duplicate group: the rows of ``docs`` with the smallest ``doc_id`` in it.
 
-    A null ``doc_id`` names no group, so such rows go; rows that repeat the kept id stay.
+    Rows that repeat this id in the group stay with it. Rows without an id have none to be told
+    apart by, so each different text among them counts as a document with an id of its own, greater
+    than all others; repeated rows of the one that stays stay too. An empty table gives an empty result.
     """
-    groups = near_duplicate_groups(docs, shingle_words)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("_kept"), "left_semi")
+    # A stand-in id orders by the real one first; texts without one follow by their digest.
+    named = docs.withColumn("_document", F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.xxhash64("text")).alias("id")))
+    known = stage(named.select("_document", fingerprints(F.col("text"), shingle_words).alias("print")), "fingerprints")
+    prints = stage(known.groupBy("print").agg(F.min("_document").alias("first"), F.min("print").alias("root")), "distinct-fingerprints")
+    groups = prints.join(connected_components(near_links(prints.select("print", "root"))), prints["root"] == F.col("node"), "left")
+    kept = groups.groupBy(F.coalesce("component", "root").alias("group")).agg(F.min("first").alias("_document")).select("_document").distinct()
+    return named.join(kept, "_document", "left_semi").select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapline.llm.common import keyed, with_ids
 
-def text_version(text: Column) -> Column:
-    """A number that tells apart the texts of rows with the same document id."""
-    return F.hash(text)
+
+def places(docs: DataFrame) -> DataFrame:
+    """(doc, version, missing, text): what names a document in a table of spans.
+
+    ``doc`` is the id, 0 where it is null; ``version`` tells apart null ids and texts that share an id.
+    """
+    return keyed(docs).select("doc", F.hash("text", "missing").alias("version"), "missing", "text")
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -25,19 +30,11 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with ``spans``, the (start, end) pairs listed for each document.
+def cut(docs: DataFrame, spans: DataFrame, row: Callable[[str, list[tuple[int, int]]], tuple], schema: str) -> DataFrame:
+    """``doc_id`` and the columns of ``schema`` that ``row`` makes of a text and its merged spans.
 
-    ``spans`` has doc, version (of the text), start and end. Only as many rows as a
-    document has spans meet in a group.
+    ``spans`` has doc, version, start and end. Only as many rows as a document has spans meet in a group.
     """
-    listed = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")).hint("shuffle_hash")
-    same = docs["doc_id"].eqNullSafe(F.col("doc")) & (text_version(docs["text"]) == F.col("version"))
-    return docs.join(listed, same, "left").select("doc_id", "text", "spans")
-
-
-def cut(docs: DataFrame, spans: DataFrame, row: Callable[[str, list[tuple[int, int]]], tuple], schema: str) -> DataFrame:
-    """``doc_id`` and the columns of ``schema`` that ``row`` makes of a text and its merged spans."""
     names = [part.split()[0] for part in schema.split(", ")]
 
     def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -47,7 +44,8 @@ def cut(docs: DataFrame, spans: DataFrame, row: Callable[[str, list[tuple[int, i
                 for text, spans in zip(frame["text"], frame["spans"])
             ]
             made = pd.DataFrame(found, columns=names, index=frame.index)
-            made.insert(0, "doc_id", frame["doc_id"])
-            yield made
+            yield made.assign(doc=frame["doc"], missing=frame["missing"])
 
-    return with_spans(docs, spans).mapInPandas(apply, f"doc_id long, {schema}")
+    listed = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")).hint("shuffle_hash")
+    rows = places(docs).join(listed, ["doc", "version"], "left").select("doc", "missing", "text", "spans")
+    return with_ids(rows.mapInPandas(apply, f"{schema}, doc long, missing boolean"))

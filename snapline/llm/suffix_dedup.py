@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.llm.common import having_keys, read_table, stage
-from snapline.llm.spans import cut, text_version
+from snapline.llm.spans import cut, places
 
 LENGTH, GRAM = 200, 32
 STARTS = LENGTH - GRAM + 1
@@ -142,13 +142,13 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
                         around += [_signed(digest(data[a : b + LENGTH])) for a, b in zip(found[1].tolist(), found[2].tolist())]
                         owner.append(np.full(len(found[0]), row))
                 if owner:
-                    of = part[["doc_id", "version"]].iloc[np.concatenate(owner)].reset_index(drop=True)
-                    columns = {"anchor": np.concatenate(hashes), "around": around, "doc": of["doc_id"], "version": of["version"]}
+                    of = part[["doc", "version"]].iloc[np.concatenate(owner)].reset_index(drop=True)
+                    columns = {"anchor": np.concatenate(hashes), "around": around, "doc": of["doc"], "version": of["version"]}
                     yield pd.DataFrame({**columns, "first": np.concatenate(first), "last": np.concatenate(last)})
 
-    source = docs.select("doc_id", text_version(F.col("text")).alias("version"), "text")
-    places = "doc long, version int, first int, last int"
-    every = stage(source.mapInPandas(scan, f"anchor long, around long, {places}"), "anchors")
+    source = places(docs).drop("missing")
+    place = "doc long, version int, first int, last int"
+    every = stage(source.mapInPandas(scan, f"anchor long, around long, {place}"), "anchors")
     shared = stage(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchor-counts")
     found = stage(having_keys(every, shared, ["anchor"], every.count()), "shared-anchors")
     kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "version", "first", "last")).alias("sample"))
@@ -164,8 +164,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     # One sample of each of the others is compared with the different surroundings of its anchor.
     listed = F.struct("first", "last", "anchor", "kinds")
     wanted = mixed.select("sample.*", "anchor", "kinds").groupBy("doc", "version").agg(F.collect_list(listed).alias("wanted"))
-    same = source["doc_id"].eqNullSafe(F.col("doc")) & (source["version"] == wanted["version"])
-    located = source.join(wanted.hint("shuffle_hash"), same).select(wanted["doc"], wanted["version"], "text", "wanted")
+    located = source.join(wanted.hint("shuffle_hash"), ["doc", "version"])
 
     def surroundings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -178,7 +177,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
                         rows.append((w["anchor"], w["kinds"], doc, version, first, last, data[first : last + LENGTH]))
                 yield pd.DataFrame(rows, columns=["anchor", "kinds", "doc", "version", "first", "last", "data"])
 
-    around = stage(located.mapInPandas(surroundings, f"anchor long, kinds long, {places}, data binary"), "surroundings")
+    around = stage(located.mapInPandas(surroundings, f"anchor long, kinds long, {place}, data binary"), "surroundings")
     size = around.where(F.col("kinds") <= CROWD).agg(F.sum(F.length("data"))).first()[0] or 0
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
@@ -221,7 +220,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of ``LENGTH`` bytes that covers it also starts anywhere else, in the
     same document or another. Strings are judged on the texts as given; every occurrence goes.
-    Null texts are empty. Rows that repeat a document count as occurrences. An empty table gives
+    Null texts are empty, and null ids stay null. Rows that repeat a document count as occurrences. An empty table gives
     an empty result.
     """
 

@@ -76,6 +76,7 @@ class Voters:
 
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic) of the documents the model is fitted on; ``toxic`` is null for unlabelled ones."""
+    docs = docs.select("doc_id", "text")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").cast("int").alias("toxic"))
     ids = docs.select("doc_id").join(known, docs["doc_id"] == known["labelled"], "left").select("doc_id", "toxic").distinct()
     counts = ids.agg(F.count("toxic"), F.count(F.when(F.col("toxic").isNull(), 1))).first()
