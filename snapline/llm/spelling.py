@@ -23,7 +23,7 @@ from snapline.llm.common import ascii_lower, stage
 
 MIN_LETTERS, MIN_COUNT, RATIO = 7, 2, 10
 #: Words that are drawn to place the upper splits, and the words that a task's tree should hold.
-SAMPLE, CELL_WORDS = 100_000, 20_000
+SAMPLE, CELL_WORDS = 100_000, 5_000
 #: Words at which a box is searched through instead of being split.
 LEAF = 48
 #: Letters are counted in so many classes, each up to 3: three bits in one of two 64-bit numbers.
@@ -99,12 +99,12 @@ def reach(node: Node, counts: np.ndarray, more: int, fewer: int) -> Iterator[tup
                 waiting.append((child, rows[kept], up_left, down_left))
 
 
-def _codes(counts: np.ndarray) -> np.ndarray:
-    """Counts in unary, so that the L1 distance of two words is the number of bits that differ."""
+def _codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts in unary, as two numbers per word, so that the L1 distance of two words is the number of bits that differ."""
     unary = np.array([0, 1, 3, 7], np.uint64)[counts]
     shift = np.arange(CLASSES // 2, dtype=np.uint64) * np.uint64(3)
     halves = unary.reshape(len(counts), 2, CLASSES // 2) << shift
-    return np.bitwise_or.reduce(halves, axis=2)
+    return tuple(np.bitwise_or.reduce(halves, axis=2).T.copy())
 
 
 def _one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -134,7 +134,7 @@ def near_pairs(queries: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.n
             step = max(1, (1 << 20) // len(at))
             for begin in range(0, len(rows), step):
                 part = rows[begin : begin + step]
-                apart = np.bitwise_count(q_codes[part, None] ^ w_codes[None, at]).sum(2)
+                apart = sum(np.bitwise_count(q[part, None] ^ w[at]) for q, w in zip(q_codes, w_codes))
                 q, w = np.nonzero(apart <= 1 + fewer)
                 q, w = part[q], at[w]
                 real = _one_edit(queries[q], words[w])
