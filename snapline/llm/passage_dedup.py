@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,6 @@ MIN_CHARS = 40
 RUN_WORDS, ANCHOR_WORDS = 50, 8
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"[^\s.!?][^.!?]*[.!?]*")
-WORD = re.compile(r"\S+")
 #: One row in so many is looked at to find very frequent digests.
 SAMPLED = 256
 
@@ -55,24 +54,42 @@ def units(text: str | None, min_chars: int = MIN_CHARS) -> Iterator[tuple[int, i
                 yield line.start() + start, line.start() + end, *_digest(unit)
 
 
-def _word_hashes(words: list[str]) -> np.ndarray:
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words))
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
 
 
-def _run_hashes(hashes: np.ndarray, size: int, seed: int) -> np.ndarray:
-    """A hash of the ``size`` words from each word on, built from runs of doubling length."""
+#: Blanks below 2^16, as ``str.split`` sees them, and an odd factor with its inverse modulo 2^64.
+BLANK = np.array([chr(code).isspace() for code in range(1 << 16)])
+FACTOR = 0xD1342543DE82EF95
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
-    def mixed(x: np.ndarray) -> np.ndarray:
-        x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-        return x ^ (x >> np.uint64(29))
 
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the words of a text, in lower case.
+
+    A word's hash is a polynomial of its characters, so all of them follow from one running sum.
+    """
+    lower = text.lower()
+    if len(lower) != len(text):  # a few letters have a lower case of two characters
+        lower = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+    chars = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), np.uint32)
+    blank = np.concatenate([[True], BLANK[np.minimum(chars, (1 << 16) - 1)], [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    up, down = (np.multiply.accumulate(np.full(len(chars) + 1, f, np.uint64)) for f in (FACTOR, INVERSE))
+    sums = np.concatenate([[np.uint64(0)], np.add.accumulate(_mixed(chars + np.uint64(1)) * up[:-1])])
+    return _mixed((sums[ends] - sums[starts]) * down[starts]), starts, ends
+
+
+def _run_hashes(hashes: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on, built from runs of doubling length."""
     if len(hashes) < size:
         return hashes[:0]
-    runs, length = mixed(hashes ^ np.uint64(seed)), 1
+    runs, length = _mixed(hashes ^ np.uint64(seed)), 1
     while length < size:
         step = min(length, size - length)
-        runs = mixed(runs[:-step] * np.uint64(0xD6E8FEB86659FD93) + runs[step:])
+        runs = _mixed(runs[:-step] * np.uint64(0xD6E8FEB86659FD93) + runs[step:])
         length += step
     return runs
 
@@ -103,46 +120,60 @@ def _text_rows(text: str, min_chars: int) -> Iterator[tuple[int, int, int, int,
     """
     for start, end, high, low in units(text, min_chars):
         yield start, end, end, -1, high, low
-    words = [word.span() for word in WORD.finditer(text)]
-    if len(words) < RUN_WORDS:
+    hashes, starts, ends = _words(text)
+    if len(hashes) < RUN_WORDS:
         return
-    plain = text.lower().split()
-    yield words[0][0], words[-1][1], words[-1][1], -1, *_digest(" ".join(plain))
-    for first, end, anchor, digest in _stretches(_word_hashes(plain)):
-        yield words[first][0], words[end - 1][1], words[first + RUN_WORDS - 1][1], first, anchor, digest
+    both = xxhash.xxh3_128_intdigest(hashes.tobytes())
+    yield int(starts[0]), int(ends[-1]), int(ends[-1]), -1, (both >> 64) - (1 << 63), (both & (1 << 64) - 1) - (1 << 63)
+    for first, end, anchor, digest in _stretches(hashes):
+        yield int(starts[first]), int(ends[end - 1]), int(ends[first + RUN_WORDS - 1]), first, anchor, digest
+
+
+def _apart(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows (start, end, own end, first word, digest, second digest) of a text, in order, without self-overlap.
+
+    A copy that begins within the first one of its text counts from that one's own end on. If the
+    first one is removed as well, nothing is lost: it covers the part in between.
+    """
+    until: dict[tuple[int, int], int] = {}
+    kept = []
+    for start, end, own_end, word, high, low in rows:
+        if (high, low) in until:
+            start = max(start, until[high, low])
+        else:
+            until[high, low] = own_end
+        if start < end:
+            kept.append((start, end, word, high, low))
+    return kept
 
 
 def _first_copies(found: DataFrame) -> DataFrame:
     """(doc, version, start, end, word, look) of what follows from equal digests (``high``, ``low``).
 
-    Every unit after its first occurrence is to be removed; what overlaps the first occurrence itself
-    stays. First copies of stretches that differ around one anchor are to be looked at (``look``).
-    Digests that hold more than one row in ``FREQUENT`` are found in a sample; they are reduced before
-    they are shuffled, and the others meet in a single shuffle. The sample decides only the way.
+    Every unit after its first occurrence is to be removed. First copies of stretches that differ
+    around one anchor are to be looked at (``look``). Digests that hold more than one row in
+    ``FREQUENT`` are found in a sample; they are reduced before they are shuffled, and the others meet in
+    a single shuffle. The sample decides only the way.
     """
     total = found.count()
     some = found.where(F.pmod(F.xxhash64("doc", "start", "high"), F.lit(SAMPLED)) == 0).groupBy("high").count()
     often = F.broadcast(stage(some.where(F.col("count") * FREQUENT * SAMPLED > total).select("high").limit(4 * FREQUENT), "frequent-digests"))
-    at = F.struct("doc", "start", "version", "own_end").alias("first")
+    names = ["doc", "start", "version", "end", "word"]
+    at = F.struct(*names)
 
     frequent = found.join(often, "high", "left_semi")
-    first = frequent.groupBy("high", "low").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = first.join(first.groupBy("high").agg(F.count(F.lit(1)).alias("kinds")), "high")
-    judged = frequent.join(first, ["high", "low"])
+    firsts = stage(frequent.groupBy("high", "low").agg(F.min(at).alias("first")).select("high", "low", "first.*"), "first-copies")
+    differ = firsts.groupBy("high").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    looked = firsts.where("word >= 0").join(differ, "high", "left_semi").select(*names, F.lit(True).alias("look"))
+    later = frequent.join(firsts, ["high", "low", "doc", "start", "version"], "left_anti").select(*names, F.lit(False).alias("look"))
 
     rare = found.join(often, "high", "left_anti").repartition("high")
     alike = rare.withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("high"))).where(F.col("all") > 1)
     same = Window.partitionBy("high", "low")
-    alike = alike.withColumn("first", F.min(at).over(same)).withColumn("n", F.count(F.lit(1)).over(same))
-    alike = alike.withColumn("kinds", F.when(F.col("all") > F.col("n"), 2).otherwise(1)).drop("all")
-
-    every = judged.unionByName(alike)
-    is_first = F.struct("doc", "start", "version", "own_end") == F.col("first")
-    look = is_first & (F.col("word") >= 0) & (F.col("kinds") > 1)
-    beside = (F.col("doc") == F.col("first.doc")) & (F.col("version") == F.col("first.version"))
-    start = F.when(beside & ~is_first, F.greatest("start", "first.own_end")).otherwise(F.col("start")).cast("int")
-    rows = every.where(~is_first | look).select("doc", "version", start.alias("start"), "end", "word", look.alias("look"))
-    return rows.where("start < end")
+    alike = alike.select(*names, "all", F.min(at).over(same).alias("first"), F.count(F.lit(1)).over(same).alias("n"))
+    is_first = at == F.col("first")
+    look = is_first & (F.col("word") >= 0) & (F.col("all") > F.col("n"))
+    return looked.unionByName(later).unionByName(alike.where(~is_first | look).select(*names, look.alias("look")))
 
 
 def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -153,27 +184,28 @@ def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             # A hundred documents at a time bound the rows held.
             for at in range(0, len(frame), 100):
                 part = frame.iloc[at : at + 100]
-                rows = [(i, *unit) for i, text in enumerate(part["text"]) for unit in _text_rows(text or "", min_chars)]
-                found = pd.DataFrame(rows, columns=["row", "start", "end", "own_end", "word", "high", "low"])
+                rows = [(i, *unit) for i, text in enumerate(part["text"]) for unit in _apart(_text_rows(text or "", min_chars))]
+                found = pd.DataFrame(rows, columns=["row", "start", "end", "word", "high", "low"])
                 owner = part[["doc", "version"]].iloc[found.pop("row")].reset_index(drop=True)
                 yield found.assign(doc=owner["doc"], version=owner["version"])
 
     def find_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for doc, version, text, first in zip(frame["doc"], frame["version"], frame["text"], frame["words"]):
-                hashes = _word_hashes(text.lower().split())
+                hashes, starts, ends = _words(text)
                 where, _ = _anchors(hashes)
-                wanted = np.zeros(len(where) + 1, bool)
-                wanted[np.asarray(first)] = True
                 # The stretch of a run is named by the first run that has its anchor.
                 begins = np.concatenate([[0], np.flatnonzero(np.diff(where)) + 1])
-                at = np.flatnonzero(wanted[begins[np.searchsorted(begins, np.arange(len(where)), "right") - 1]])
-                edges = np.array([word.span() for word in WORD.finditer(text)], np.int64)
+                named = np.repeat(begins, np.diff(np.append(begins, len(where))))
+                at = np.flatnonzero(np.isin(named, np.asarray(first)))
                 high, low = (_run_hashes(hashes, RUN_WORDS, seed).view(np.int64)[at] for seed in (2, 3))
-                end = edges[at + RUN_WORDS - 1, 1]
-                yield pd.DataFrame({"high": high, "low": low, "start": edges[at, 0], "end": end, "own_end": end, "word": -1, "doc": doc, "version": version})
+                runs = pd.DataFrame({"start": starts[at], "end": ends[at + RUN_WORDS - 1], "word": -1, "high": high, "low": low})
+                if len(np.unique(high)) < len(high):
+                    runs.insert(2, "own_end", runs["end"])
+                    runs = pd.DataFrame(_apart(runs.itertuples(index=False, name=None)), columns=["start", "end", "word", "high", "low"])
+                yield runs.assign(doc=doc, version=version)
 
-    schema = "high long, low long, doc long, version int, start int, end int, own_end int, word int"
+    schema = "high long, low long, doc long, version int, start int, end int, word int"
     source = places(docs).drop("missing")
     judged = stage(_first_copies(stage(source.mapInPandas(find, schema), "text-units")), "repeated-units")
     differing = stage(judged.where("look").groupBy("doc", "version").agg(F.collect_set("word").alias("words")), "differing-stretches")
