@@ -131,7 +131,7 @@ class PassageIndex:
         for begin in range(0, len(diagonals), step):
             first = diagonals[begin : begin + step] - edits
             where = first[:, None] + np.arange(len(item) + width)
-            window = np.where((where >= 0) & (where < len(chars)), self.fold(chars[np.clip(where, 0, len(chars) - 1)]), GAP)
+            window = np.where((where >= 0) & (where < len(chars)), chars[np.clip(where, 0, len(chars) - 1)], GAP)
             # A cell holds edits and start together, so the least cell also knows where it began.
             one, slope = np.int64(1) << 20, np.arange(width, dtype=np.int64) << 20
             cells = np.broadcast_to(np.arange(width, dtype=np.int64), (len(first), width)).copy()
@@ -149,10 +149,13 @@ class PassageIndex:
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, passage id, start, end, edits) of every match, the best of those that overlap."""
         for row, chars, offset, length in self._chunks(texts):
-            codes = np.where(chars == GAP, 0, self.classes[np.minimum(chars, len(self.classes) - 1)]).astype(np.uint8)
+            codes, exact = self.classes[np.minimum(chars, len(self.classes) - 1)], None
+            for end, following in zip((offset + length).tolist(), [*offset[1:].tolist(), len(codes)]):
+                codes[end:following] = 0
             for passage, diagonals in self.bands(codes):
                 found = set()
-                for start, end, edits in self.align(chars, passage, diagonals):
+                exact = self.fold(chars) if exact is None else exact
+                for start, end, edits in self.align(exact, passage, diagonals):
                     # A match may reach into the gaps around its text, but its middle never does.
                     number = int(np.searchsorted(offset, (start + end) // 2, "right")) - 1
                     found.add((edits, max(start, int(offset[number])), min(end, int(offset[number] + length[number]))))
