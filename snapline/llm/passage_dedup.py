@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ MIN_CHARS = 40
 RUN_WORDS, ANCHOR_WORDS = 50, 8
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"[^\s.!?][^.!?]*[.!?]*")
+#: Rows that Python holds before it hands them over.
+FRAME_ROWS = 50_000
 #: One row in so many is looked at to find very frequent digests.
 SAMPLED = 256
 
@@ -65,11 +68,21 @@ FACTOR = 0xD1342543DE82EF95
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
-def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, starts and ends of the words of a text, in lower case.
+@lru_cache(64)
+def _powers(factor: int, size: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size - 1, factor, np.uint64)]))
 
-    A word's hash is a polynomial of its characters, so all of them follow from one running sum.
-    """
+
+def _part_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of parts of a sequence: polynomials of its values, which all follow from one running sum."""
+    size = 1 << len(values).bit_length()
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.add.accumulate(values * _powers(FACTOR, size)[: len(values)], out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts])
+
+
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the words of a text, in lower case."""
     lower = text.lower()
     if len(lower) != len(text):  # a few letters have a lower case of two characters
         lower = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
@@ -77,9 +90,7 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     blank = np.concatenate([[True], BLANK[np.minimum(chars, (1 << 16) - 1)], [True]])
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = (np.multiply.accumulate(np.full(len(chars) + 1, f, np.uint64)) for f in (FACTOR, INVERSE))
-    sums = np.concatenate([[np.uint64(0)], np.add.accumulate(_mixed(chars + np.uint64(1)) * up[:-1])])
-    return _mixed((sums[ends] - sums[starts]) * down[starts]), starts, ends
+    return _part_hashes(_mixed(chars + np.uint64(1)), starts, ends), starts, ends
 
 
 def _run_hashes(hashes: np.ndarray, size: int, seed: int) -> np.ndarray:
@@ -99,52 +110,78 @@ def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     short = _run_hashes(hashes, ANCHOR_WORDS, 1)
     if len(hashes) < RUN_WORDS:
         return np.zeros(0, np.int64), short
-    within = np.lib.stride_tricks.sliding_window_view(short, RUN_WORDS - ANCHOR_WORDS + 1)
-    return within.argmin(1) + np.arange(len(within)), short
+    # The upper half of a hash with its place below it: the least is the first of the least hashes.
+    low = np.uint64((1 << 32) - 1)
+    least, length, size = (short & ~low) | np.arange(len(short), dtype=np.uint64), 1, RUN_WORDS - ANCHOR_WORDS + 1
+    while length < size:
+        step = min(length, size - length)
+        least = np.minimum(least[:-step], least[step:])
+        length += step
+    return (least & low).astype(np.int64), short
 
 
-def _stretches(hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """(first word, end word, anchor, digest) of the runs around each anchor."""
-    where, short = _anchors(hashes)
-    edges = np.concatenate([[0], np.flatnonzero(np.diff(where)) + 1, [len(where)]]) if len(where) else [0]
-    for first, last in zip(edges[:-1], edges[1:]):
-        end = int(last) - 1 + RUN_WORDS
-        yield int(first), end, int(short[where[first]].view(np.int64)), xxhash.xxh3_64_intdigest(hashes[first:end].tobytes()) - (1 << 63)
+def _begins(where: np.ndarray) -> np.ndarray:
+    """The first run of each stretch, given the places of the runs' anchors."""
+    return np.concatenate([[0], np.flatnonzero(np.diff(where)) + 1])
 
 
-def _text_rows(text: str, min_chars: int) -> Iterator[tuple[int, int, int, int, int, int]]:
-    """(start, end, own end, first word, digest, second digest) of the units, of the text itself and of its stretches.
+Rows = tuple[np.ndarray, ...]  # start, end, own end, first word, digest, second digest
+
+
+def _text_rows(text: str, min_chars: int) -> Rows:
+    """The units of a text, the text itself and its stretches.
 
     ``own end`` is where the first run of a stretch ends, and ``first word`` its place; that of a unit
     is -1. The first digest of a stretch is that of its anchor.
     """
-    for start, end, high, low in units(text, min_chars):
-        yield start, end, end, -1, high, low
+    found = np.array(list(units(text, min_chars)), np.int64).reshape(-1, 4).T
+    rows = [(found[0], found[1], found[1], np.full(found.shape[1], -1), found[2], found[3])]
     hashes, starts, ends = _words(text)
-    if len(hashes) < RUN_WORDS:
-        return
-    both = xxhash.xxh3_128_intdigest(hashes.tobytes())
-    yield int(starts[0]), int(ends[-1]), int(ends[-1]), -1, (both >> 64) - (1 << 63), (both & (1 << 64) - 1) - (1 << 63)
-    for first, end, anchor, digest in _stretches(hashes):
-        yield int(starts[first]), int(ends[end - 1]), int(ends[first + RUN_WORDS - 1]), first, anchor, digest
+    if len(hashes) >= RUN_WORDS:
+        both = xxhash.xxh3_128_intdigest(hashes.tobytes())
+        rows.append(tuple(np.array([x]) for x in (starts[0], ends[-1], ends[-1], -1, (both >> 64) - (1 << 63), (both & (1 << 64) - 1) - (1 << 63))))
+        where, short = _anchors(hashes)
+        first = _begins(where)
+        last = np.append(first[1:], len(where)) - 1 + RUN_WORDS
+        digest = _part_hashes(hashes, first, last)
+        rows.append((starts[first], ends[last - 1], ends[first + RUN_WORDS - 1], first, short[where[first]].view(np.int64), digest.view(np.int64)))
+    return tuple(np.concatenate(column) for column in zip(*rows))
 
 
-def _apart(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows (start, end, own end, first word, digest, second digest) of a text, in order, without self-overlap.
+def _apart(rows: Rows) -> Rows:
+    """(start, end, first word, digest, second digest) of the rows of a text, in order, without self-overlap.
 
     A copy that begins within the first one of its text counts from that one's own end on. If the
     first one is removed as well, nothing is lost: it covers the part in between.
     """
-    until: dict[tuple[int, int], int] = {}
-    kept = []
-    for start, end, own_end, word, high, low in rows:
-        if (high, low) in until:
-            start = max(start, until[high, low])
-        else:
-            until[high, low] = own_end
-        if start < end:
-            kept.append((start, end, word, high, low))
-    return kept
+    start, end, own_end, word, high, low = rows
+    both = _mixed(high.view(np.uint64)) + low.view(np.uint64)
+    _, first, same = np.unique(both, return_index=True, return_inverse=True)
+    first = first[same]
+    start = np.where(first == np.arange(len(start)), start, np.maximum(start, own_end[first]))
+    kept = start < end
+    return start[kept], end[kept], word[kept], high[kept], low[kept]
+
+
+def _frames(found: Iterator[tuple[int, int, Rows]]) -> Iterator[pd.DataFrame]:
+    """(doc, version, rows) of many texts as frames of about ``FRAME_ROWS`` rows, which bounds the rows held."""
+    held: list[tuple[int, int, Rows]] = []
+    size = 0
+
+    def frame() -> pd.DataFrame:
+        columns = [np.concatenate(column) for column in zip(*(rows for _, _, rows in held))]
+        made = pd.DataFrame(dict(zip(["start", "end", "word", "high", "low"], columns)))
+        lengths = [len(rows[0]) for _, _, rows in held]
+        return made.assign(doc=np.repeat([d for d, _, _ in held], lengths), version=np.repeat([v for _, v, _ in held], lengths))
+
+    for one in found:
+        held.append(one)
+        size += len(one[2][0])
+        if size >= FRAME_ROWS:
+            yield frame()
+            held, size = [], 0
+    if held:
+        yield frame()
 
 
 def _first_copies(found: DataFrame) -> DataFrame:
@@ -180,30 +217,27 @@ def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc, version, start, end) of every unit that occurs earlier, in code points."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            # A hundred documents at a time bound the rows held.
-            for at in range(0, len(frame), 100):
-                part = frame.iloc[at : at + 100]
-                rows = [(i, *unit) for i, text in enumerate(part["text"]) for unit in _apart(_text_rows(text or "", min_chars))]
-                found = pd.DataFrame(rows, columns=["row", "start", "end", "word", "high", "low"])
-                owner = part[["doc", "version"]].iloc[found.pop("row")].reset_index(drop=True)
-                yield found.assign(doc=owner["doc"], version=owner["version"])
+        return _frames(
+            (doc, version, _apart(_text_rows(text, min_chars)))
+            for frame in frames for doc, version, text in zip(frame["doc"], frame["version"], frame["text"]) if text
+        )
+
+    def runs_of(text: str, first: np.ndarray) -> Rows:
+        hashes, starts, ends = _words(text)
+        where, _ = _anchors(hashes)
+        # The stretch of a run is named by the first run that has its anchor.
+        begins = _begins(where)
+        named = np.repeat(begins, np.diff(np.append(begins, len(where))))
+        at = np.flatnonzero(np.isin(named, first))
+        high, low = (_run_hashes(hashes, RUN_WORDS, seed).view(np.int64)[at] for seed in (2, 3))
+        end = ends[at + RUN_WORDS - 1]
+        return _apart((starts[at], end, end, np.full(len(at), -1), high, low))
 
     def find_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc, version, text, first in zip(frame["doc"], frame["version"], frame["text"], frame["words"]):
-                hashes, starts, ends = _words(text)
-                where, _ = _anchors(hashes)
-                # The stretch of a run is named by the first run that has its anchor.
-                begins = np.concatenate([[0], np.flatnonzero(np.diff(where)) + 1])
-                named = np.repeat(begins, np.diff(np.append(begins, len(where))))
-                at = np.flatnonzero(np.isin(named, np.asarray(first)))
-                high, low = (_run_hashes(hashes, RUN_WORDS, seed).view(np.int64)[at] for seed in (2, 3))
-                runs = pd.DataFrame({"start": starts[at], "end": ends[at + RUN_WORDS - 1], "word": -1, "high": high, "low": low})
-                if len(np.unique(high)) < len(high):
-                    runs.insert(2, "own_end", runs["end"])
-                    runs = pd.DataFrame(_apart(runs.itertuples(index=False, name=None)), columns=["start", "end", "word", "high", "low"])
-                yield runs.assign(doc=doc, version=version)
+        return _frames(
+            (doc, version, runs_of(text, np.asarray(first)))
+            for frame in frames for doc, version, text, first in zip(frame["doc"], frame["version"], frame["text"], frame["words"])
+        )
 
     schema = "high long, low long, doc long, version int, start int, end int, word int"
     source = places(docs).drop("missing")
