@@ -36,6 +36,8 @@ SENTENCE = re.compile(r"[^\s.!?][^.!?]*[.!?]*")
 FRAME_ROWS = 50_000
 #: One row in so many is looked at to find very frequent digests.
 SAMPLED = 256
+#: The occurrences of a very frequent digest are compared in at least so many shares, of about so many rows.
+SHARES, SHARE_ROWS = 64, 1_000_000
 
 
 def _digest(unit: str) -> tuple[int, int]:
@@ -202,7 +204,11 @@ def _first_copies(found: DataFrame) -> DataFrame:
     firsts = stage(frequent.groupBy("high", "low").agg(F.min(at).alias("first")).select("high", "low", "first.*"), "first-copies")
     differ = firsts.groupBy("high").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     looked = firsts.where("word >= 0").join(differ, "high", "left_semi").select(*names, F.lit(True).alias("look"))
-    later = frequent.join(firsts, ["high", "low", "doc", "start", "version"], "left_anti").select(*names, F.lit(False).alias("look"))
+    # Within a share of the documents all rows but the first are later ones; only those firsts are compared with the first of all.
+    share = F.pmod(F.xxhash64("doc"), F.lit(max(SHARES, total // SHARE_ROWS)))
+    shared = frequent.withColumn("own", F.min(at).over(Window.partitionBy("high", "low", share)))
+    rivals = shared.where(at == F.col("own")).join(firsts, ["high", "low", "doc", "start", "version"], "left_anti")
+    later = shared.where(at != F.col("own")).select(*names).unionByName(rivals.select(*names)).withColumn("look", F.lit(False))
 
     rare = found.join(often, "high", "left_anti").repartition("high")
     alike = rare.withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("high"))).where(F.col("all") > 1)
