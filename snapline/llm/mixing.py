@@ -1,11 +1,11 @@
 """Mixing of sources to target weights in fixed-length blocks of words.
 
 Each source's documents are laid end to end and cut into blocks of ``block_words`` words. The mix
-is a row of slots, grouped into output shards. Every slot draws its source without replacement
-from the sources' targets, so a shard's counts are a multinomial draw given the totals. The slots
-of a source then walk through a pseudorandom permutation of its block numbers, and blocks are
-joined to slots by number. Everything is a function of slot and block numbers: no shuffle of the
-corpus decides the order, and a rerun gives the same mix.
+is a row of slots, grouped into output shards. A pseudorandom permutation deals the sources' slots
+to the shards, so a shard's counts are a multinomial draw given the totals, which meet the targets.
+The slots of a source then walk through a permutation of its block numbers, and blocks are joined to
+slots by number. Everything is a function of slot and block numbers: no shuffle of the corpus
+decides the order, and a rerun gives the same mix.
 """
 
 from __future__ import annotations
@@ -22,19 +22,27 @@ SHARD_BLOCKS = 4096
 WEIGHTS = (3, 1, 2)
 #: Documents that one task lays end to end.
 RUN_DOCS = 10_000
-#: Primes as multipliers of index permutations; a prime that divides the length is passed over.
-PRIMES = (1_000_003, 998_244_353)
+#: Rounds of an index permutation; each moves about half of all places.
+ROUNDS = 32
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _permuted(i: Column, n: Column) -> Column:
-    """A pseudorandom permutation of 0..n-1: multiply by a prime that does not divide n, and shift."""
-    short, long = PRIMES
-    step = F.when(n % short != 0, F.lit(short)).otherwise(F.lit(long)).cast("long")
-    return ((i % n) * (step % n) + F.lit(long).cast("long") % n) % n
+def permuted(i: Column, n: Column, key: Column) -> Column:
+    """The place of ``i`` in a pseudorandom permutation of 0..n-1, one for each ``key``, for any length.
+
+    A round pairs every place with the one that makes up a hashed sum, modulo n. Whether the two
+    swap is a hash of the pair, the same seen from either, so no two places ever collide.
+    """
+
+    def swapped(place: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(turn, key), n) - place, n)
+        swap = F.xxhash64(turn, key, F.greatest(place, partner)).bitwiseAND(F.lit(1)) == 1
+        return F.when(swap, partner).otherwise(place)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.pmod(i, n).cast("long"), swapped)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -68,7 +76,7 @@ def _laid_out(docs: DataFrame) -> DataFrame:
     gets a whole source.
     """
     runs = max(1, docs.count() // RUN_DOCS)
-    placed = docs.withColumn("run", F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(runs)))
+    placed = docs.withColumn("run", F.pmod(F.xxhash64(F.lit(7), "doc_id", "version"), F.lit(runs)))
     before = Window.partitionBy("source", "run").orderBy("doc_id", "version").rowsBetween(Window.unboundedPreceding, -1)
     within = placed.withColumn("within", F.coalesce(F.sum("size").over(before), F.lit(0)))
     earlier = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,14 +102,14 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
         "*", F.explode(F.expr(f"sequence(first div {width}, (first + slots - 1) div {width})")).alias("range")
     )
     drawn = sized.sparkSession.range(total).select(
-        F.col("id").alias("slot"), _permuted(F.col("id"), F.lit(max(total, 1)).cast("long")).alias("ticket")
+        F.col("id").alias("slot"), permuted(F.col("id"), F.lit(max(total, 1)).cast("long"), F.lit(0)).alias("ticket")
     )
     found = drawn.withColumn("range", F.expr(f"ticket div {width}")).join(listed, "range").where(
         (F.col("ticket") >= F.col("first")) & (F.col("ticket") < F.col("first") + F.col("slots"))
     )
     # The same permutation serves each pass over a source: a second pass repeats blocks once.
     return found.select(
-        "source", _permuted(F.col("ticket") - F.col("first"), F.col("blocks")).alias("block"),
+        "source", permuted(F.col("ticket") - F.col("first"), F.col("blocks"), F.xxhash64("source")).alias("block"),
         F.expr(f"slot div {shard_blocks}").alias("shard"), F.expr(f"slot % {shard_blocks}").alias("slot"),
     )
 
@@ -146,13 +154,15 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
     Words are joined by single spaces. Nulls, empty texts and repeated rows are treated as in
     ``words_taken``; an empty table gives an empty mix.
     """
-    laid = stage(_laid_out(stage(_sized(docs, "text"), "mix-sizes")), "mix-layout")
+    # Only sizes are laid out; the texts join their places once, by the number of their row.
+    texts = stage(_sized(docs, "text").withColumn("row", F.monotonically_increasing_id()), "mix-texts")
+    laid = stage(_laid_out(texts.drop("text")), "mix-layout")
     targets = stage(source_targets(laid), "mix-targets")
     slots = draw_slots(targets, block_words, shard_blocks).groupBy("source", "block").agg(
         F.collect_list(F.struct("shard", "slot")).alias("slots")
     )
     slots = slots.select(F.col("source").alias("of"), F.col("block").alias("nth"), "slots")
-    split = laid.withColumn("all_words", F.expr("filter(split(text, '[\\\\x20\\\\x09-\\\\x0D]+'), w -> w != '')"))
+    split = texts.select("row", "text").join(laid, "row").withColumn("all_words", F.expr("filter(split(text, '[\\\\x20\\\\x09-\\\\x0D]+'), w -> w != '')"))
     pieces = _pieces(split.select("source", "doc_id", "start", "size", "all_words"), block_words).select(
         "source", "block", "start", "doc_id", F.expr("array_join(slice(all_words, cast(skip + 1 as int), cast(words as int)), ' ')").alias("piece")
     )

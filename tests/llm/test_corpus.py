@@ -102,6 +102,27 @@ def test_mix_meets_targets_and_blocks_hold_whole_words(docs):
     assert not blocks.duplicated(["shard", "slot"]).any()
 
 
+@pytest.mark.parametrize("n", [1, 2, 6, 333_334])
+def test_index_permutations_hold_every_place_once(spark, n):
+    place = mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.col("key"))
+    keys = spark.createDataFrame([(1,), (2,)], "key int")
+    rows = spark.range(n).join(F.broadcast(keys)).select("key", "id", place.alias("place")).toPandas()
+    one, other = (rows[rows["key"] == key].sort_values("id")["place"].to_numpy() for key in (1, 2))
+    assert (np.sort(one) == np.arange(n)).all() and (np.sort(other) == np.arange(n)).all()
+    if n > 6:
+        # Neighbours part by a different distance each time, and another key gives another order.
+        assert len(np.unique(np.diff(one))) > n / 3 and (one == other).mean() < 0.001
+
+
+def test_shards_draw_their_sources_at_random(spark):
+    targets = spark.createDataFrame([("a", 40_000, 40_000.0), ("b", 120_000, 120_000.0)], "source string, source_size long, target double")
+    slots = mixing.draw_slots(targets, block_words=1, shard_blocks=400).toPandas()
+    counts = slots[slots["source"] == "a"].groupby("shard").size()
+    # A draw without replacement: the spread of 400 slots at a quarter each, around 8.7.
+    assert len(counts) == 400 and counts.sum() == 40_000 and 7 < counts.std() < 10.5
+    assert not slots.duplicated(["source", "block"]).any()
+
+
 def test_edited_benchmark_passages_are_found(spark, docs):
     edited = list(PASSAGE)
     for i in range(5, len(edited), 25):
