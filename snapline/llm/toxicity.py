@@ -6,8 +6,8 @@ model takes the true class as hidden and estimates how often each voter fires in
 voters that fire together beyond what the class explains share one vote. Its posterior labels
 train a linear classifier over the voters, which scores every text.
 
-The model is fitted on at most ``MAX_LABELLED`` labelled and ``MAX_UNLABELLED`` other documents,
-taken by a hash of their id. Everything else reads every document.
+The model is fitted on about ``MAX_LABELLED`` labelled documents at most, taken by a hash of their
+id. Everything else reads every document.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from snapline.llm.common import read_table, stage
 
-MAX_LABELLED, MAX_UNLABELLED, MAX_VOTERS = 20_000, 5_000, 600
+MAX_LABELLED, MAX_VOTERS = 20_000, 600
 #: A mined pattern would turn up by chance with a probability of exp(-MIN_SURPRISE) at most; texts
 #: offer millions of patterns to choose from.
 MIN_SURPRISE = 16.0
@@ -75,17 +75,14 @@ class Voters:
 
 
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of the documents the model is fitted on; ``toxic`` is null for unlabelled ones."""
+    """(text, toxic) of the labelled documents the model is fitted on."""
     docs = docs.select("doc_id", "text")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").cast("int").alias("toxic"))
-    ids = docs.select("doc_id").join(known, docs["doc_id"] == known["labelled"], "left").select("doc_id", "toxic").distinct()
-    counts = ids.agg(F.count("toxic"), F.count(F.when(F.col("toxic").isNull(), 1))).first()
-    kept = F.lit(False)
-    for most, n, group in ((MAX_LABELLED, counts[0], F.col("toxic").isNotNull()), (MAX_UNLABELLED, counts[1], F.col("toxic").isNull())):
-        kept = kept | (group & (F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most / max(n, 1)))))
-    # The chosen ids number about MAX_LABELLED + MAX_UNLABELLED, so they go to the texts.
-    chosen = F.broadcast(ids.where(kept).withColumnRenamed("doc_id", "chosen"))
-    return docs.join(chosen, docs["doc_id"] == F.col("chosen")).select("text", "toxic")
+    present = known.join(docs, known["labelled"] == docs["doc_id"], "left_semi")
+    share = min(1.0, MAX_LABELLED / max(present.count(), 1))
+    # The chosen ids number about MAX_LABELLED, so they go to the texts.
+    chosen = F.broadcast(present.where(F.pmod(F.xxhash64(F.lit(3), "labelled"), F.lit(1 << 30)) < int((1 << 30) * share)))
+    return docs.join(chosen, docs["doc_id"] == F.col("labelled")).select("text", "toxic")
 
 
 def _mined_patterns(sample: DataFrame) -> list[str]:
@@ -101,10 +98,9 @@ def _mined_patterns(sample: DataFrame) -> list[str]:
         if rest := {p: n for p, n in of[0].items() if p not in of[1]}:
             yield pd.DataFrame({"pattern": rest.keys(), "toxic": 0, "clean": rest.values()})
 
-    labelled = sample.where(F.col("toxic").isNotNull())
-    sizes = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
+    sizes = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     toxic, clean = sizes[1] or 0, sizes[0] - (sizes[1] or 0)
-    sums = labelled.mapInPandas(count, "pattern string, toxic long, clean long").groupBy("pattern").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
+    sums = sample.mapInPandas(count, "pattern string, toxic long, clean long").groupBy("pattern").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
     # The Chernoff bound on seeing this many toxic examples by chance, at the rate of clean ones.
     expected = (F.col("b") + 1) * toxic / (clean + 1)
     surprise = F.col("a") * F.log(F.col("a") / expected) - F.col("a") + expected
@@ -162,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         voters = Voters(patterns)
         for frame in frames:
-            yield pd.DataFrame({"fired": [voters.fired(t) for t in frame["text"]], "toxic": frame["toxic"].fillna(-1).astype("int32")})
+            yield pd.DataFrame({"fired": [voters.fired(t) for t in frame["text"]], "toxic": frame["toxic"]})
 
     rows = sample.mapInPandas(vote, "fired array<int>, toxic int").toArrow()
     votes = np.zeros((rows.num_rows, len(patterns)), np.uint8)
