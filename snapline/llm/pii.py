@@ -39,6 +39,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"\(?[0-9][0-9 ().-]{5,}[0-9]")
 SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}){1,8}", re.I)
+AT = re.compile(r"[(\[]at[)\]]", re.I)
 
 Mention = tuple[int, int, int]  # start, end, kind
 
@@ -94,7 +95,7 @@ def _keys(text: str, mention: Mention) -> list[str]:
 def loose_mentions(text: str, known: list[Mention]) -> list[Mention]:
     """Numbers, spelled-out addresses and known name parts outside the patterns' finds."""
     found = [m.span() for m in NUMBER.finditer(text) if len(_digits(m.group())) >= 7]
-    found += [m.span() for m in SPELLED.finditer(text)] if "at" in text.lower() else []
+    found += [m.span() for m in SPELLED.finditer(text)] if AT.search(text) else []
     names = {text[a:b].split("@")[0] for a, b, kind in known if kind == 0}
     names = {n for n in names if len(n) >= 6 and re.search("[0-9._]", n)}
     if names:
@@ -136,6 +137,8 @@ class Field:
                     skips.append((same[key], i))
                 same[key] = i
         chains = [(i, i + 1) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][1] <= NEAR]
+        if not skips:
+            return []  # only mentions that are linked to a similar one get a kind
         edges = np.array(skips + chains, int).reshape(-1, 2)
         potential = np.concatenate([np.repeat(self.skip[None], len(skips), 0), np.repeat(self.chain[None], len(chains), 0)])
         own = np.stack([self.shape @ _shape(text, n) if n[2] == OTHER else np.where(np.arange(OTHER + 1) == n[2], 0, -50.0) for n in nodes])
@@ -174,10 +177,11 @@ def fit(docs: DataFrame) -> Field:
         chain, skip = np.zeros((OTHER + 1, OTHER + 1)), np.zeros(2)
         for frame in frames:
             for text in frame["text"]:
-                known = pattern_mentions(text or "")
+                text = text or ""
+                known = pattern_mentions(text)
                 # Loose mentions similar to a find are left out: their label is what the field is to tell.
                 similar = {key for mention in known for key in _keys(text, mention)}
-                loose = [m for m in loose_mentions(text, known) if similar.isdisjoint(_keys(text, m))] if known else []
+                loose = [m for m in loose_mentions(text, known) if similar.isdisjoint(_keys(text, m))]
                 nodes = sorted([*known, *loose])
                 seen: dict[str, int] = {}
                 for i, node in enumerate(nodes):
@@ -231,8 +235,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for frame in frames:
             rows = []
             for text in frame["text"]:
-                known = pattern_mentions(text or "")
-                loose = loose_mentions(text, known) if known else []
+                text = text or ""
+                known = pattern_mentions(text)
+                loose = loose_mentions(text, known)
                 added = field.label(text, known, loose) if loose else []
                 counts = [sum(m[2] == kind for m in known) for kind in range(OTHER)]
                 rows.append((*counts, _listed(known), _listed(sorted([*known, *added], key=lambda m: (m[0], m[2])))))
