@@ -35,7 +35,7 @@ def _targets(spark, args) -> loads.Targets:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="snapline")
     sub = parser.add_subparsers(dest="command", required=True)
-    daily = sub.add_parser("daily", help="quarantine, lake and warehouse for the six daily feeds")
+    daily = sub.add_parser("daily", help="quarantine, lake and warehouse for the seven daily feeds")
     daily.add_argument("--root", required=True, help="folder holding the landing tables")
     daily.add_argument("--out", required=True, help="folder for lake, quarantine, exports and warehouse")
     daily.add_argument("--run-date", default=None, help="only landings of this run date (yyyy-MM-dd)")

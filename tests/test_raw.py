@@ -34,6 +34,10 @@ FILES = {
     "news/daily/news_2024-06-04_g.json": {"information": "Too many requests"},
     "news/historical/news_historical_h_p0001.json": {"items": "2", "feeds": [ARTICLE, {**ARTICLE, "url": "https://example.com/2"}]},
     "funds/historical/etf_flow_history.json": {"data": [{"date": "2024-06-03", "totalNetInflow": 1.0}]},
+    "prices/prices_7_2024-06-03_i.json": {
+        "data": {"id": 7, "symbol": "ARX", "quotes": [{"time_close": "2024-06-02T23:59:59.999Z", "close": 2.5}, {"time_close": "soon", "close": 1.0}]},
+        "status": OK,
+    },
     "other/notes.json": {"data": 1},
 }
 
@@ -47,6 +51,7 @@ def test_raw_files_reach_the_warehouse_and_exports(spark, scratch, capsys):
     main(["raw", "--source", f"{scratch}/raw", "--out", f"{scratch}/out"])
     lines = [[cell.strip() for cell in line.split("|")[1:-1]] for line in capsys.readouterr().out.splitlines() if "20" in line]
     assert lines == [
+        ["coin_prices", "2024-06-02", "1"],
         ["fund_flows", "2024-06-03", "1"],
         ["index_constituents", "2024-06-01", "2"], ["index_constituents", "2024-06-02", "2"], ["index_constituents", "2024-06-03", "2"],
         ["news_sentiment", "2024-06-02", "4"],
