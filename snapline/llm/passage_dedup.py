@@ -196,11 +196,12 @@ def _first_copies(found: DataFrame) -> DataFrame:
     """
     total = found.count()
     some = found.where(F.pmod(F.xxhash64("doc", "start", "high"), F.lit(SAMPLED)) == 0).groupBy("high").count()
-    often = F.broadcast(stage(some.where(F.col("count") * FREQUENT * SAMPLED > total).select("high").limit(4 * FREQUENT), "frequent-digests"))
+    often = some.where(F.col("count") * FREQUENT * SAMPLED > total).select("high").limit(4 * FREQUENT).collect()
+    is_frequent = F.col("high").isin([row["high"] for row in often])
     names = ["doc", "start", "version", "end", "word"]
     at = F.struct(*names)
 
-    frequent = found.join(often, "high", "left_semi")
+    frequent = found.where(is_frequent)
     firsts = stage(frequent.groupBy("high", "low").agg(F.min(at).alias("first")).select("high", "low", "first.*"), "first-copies")
     differ = firsts.groupBy("high").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     looked = firsts.where("word >= 0").join(differ, "high", "left_semi").select(*names, F.lit(True).alias("look"))
@@ -210,7 +211,7 @@ def _first_copies(found: DataFrame) -> DataFrame:
     rivals = shared.where(at == F.col("own")).join(firsts, ["high", "low", "doc", "start", "version"], "left_anti")
     later = shared.where(at != F.col("own")).select(*names).unionByName(rivals.select(*names)).withColumn("look", F.lit(False))
 
-    rare = found.join(often, "high", "left_anti").repartition("high")
+    rare = found.where(~is_frequent).repartition("high")
     alike = rare.withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("high"))).where(F.col("all") > 1)
     same = Window.partitionBy("high", "low")
     alike = alike.select(*names, "all", F.min(at).over(same).alias("first"), F.count(F.lit(1)).over(same).alias("n"))
