@@ -23,7 +23,7 @@ WEIGHTS = (3, 1, 2)
 #: Documents that one task lays end to end.
 RUN_DOCS = 10_000
 #: Rounds of an index permutation; each moves about half of all places.
-ROUNDS = 32
+ROUNDS = 20
 
 
 def word_count(text: Column) -> Column:
