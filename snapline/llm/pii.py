@@ -7,7 +7,7 @@ variable of the field. Neighbours in the text form the chain; skip edges join me
 equal or similar, however far apart, and share a potential that favours equal labels. Loopy message
 passing gives every mention's label, with the patterns' own finds as evidence.
 
-The potentials are fitted piece by piece on counts of the mentions of all documents.
+The potentials are fitted piece by piece on counts of the mentions of all documents with a pattern find.
 """
 
 from __future__ import annotations
@@ -181,7 +181,7 @@ def fit(docs: DataFrame) -> Field:
                 known = pattern_mentions(text)
                 # Loose mentions similar to a find are left out: their label is what the field is to tell.
                 similar = {key for mention in known for key in _keys(text, mention)}
-                loose = [m for m in loose_mentions(text, known) if similar.isdisjoint(_keys(text, m))]
+                loose = [m for m in loose_mentions(text, known) if similar.isdisjoint(_keys(text, m))] if known else []
                 nodes = sorted([*known, *loose])
                 seen: dict[str, int] = {}
                 for i, node in enumerate(nodes):
