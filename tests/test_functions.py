@@ -6,9 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapline.functions.bands import gauge_band, news_label, normalise_label
+from snapline.functions.statistics import correlation
 from snapline.functions.text import accounting_number, decode_entities, finite_double, join_distinct
 from snapline.functions.timestamps import (
     date_after,
@@ -178,3 +180,12 @@ def test_normalise_label_treats_underscore_as_dash(spark):
 )
 def test_date_after(spark, path, expected):
     assert one(spark, date_after("v", "index_daily_"), path) == expected
+
+
+def test_correlation_is_null_where_a_column_does_not_vary(spark):
+    rows = spark.createDataFrame([(1, 0.1, 5.0), (2, 0.2, 5.0), (3, 0.3, 5.0), (4, 0.1, 7.0), (5, 0.5, 1.0)], "i int, x double, y double")
+    latest = Window.orderBy("i").rowsBetween(-1, 0)
+    found = [r["r"] for r in rows.select("i", correlation(F.col("x"), F.col("y"), latest).alias("r")).orderBy("i").collect()]
+    assert found[:3] == [None] * 3 and found[3:] == [pytest.approx(-1), pytest.approx(-1)]
+    assert rows.where("i <= 3").select(correlation(F.col("x"), F.col("y")).alias("r")).first()["r"] is None
+    assert rows.select((correlation(F.col("x"), F.col("y")) - F.corr("x", "y")).alias("d")).first()["d"] == pytest.approx(0)
