@@ -65,6 +65,17 @@ def test_watchlists_match_articles_that_name_all_their_tickers(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_watchlists_meet_only_the_articles_that_match(spark):
+    """Every article has the same two tickers and a rare one, so lists share their rarest ticker with many articles."""
+    articles = [(i, f"u{i}", [(f"R{i % 3}",), (f"T{i}",), ("COMMON",)]) for i in range(600)]
+    long = [(700 + i, f"long{i}", [(f"L{k}",) for k in range(i, i + 12)]) for i in range(3)]
+    frame = spark.createDataFrame(articles + long, "item_id long, url string, ticker_sentiment array<struct<ticker:string>>")
+    lists = [(i, [f"R{i % 3}", f"T{i}", "COMMON"]) for i in range(600)] + [(900, ["L2", "L5", "L11"]), (901, ["L1"]), (902, ["L0", "L13"]), (903, [f"L{k}" for k in range(1, 13)])]
+    found = news.watchlist_matches(frame, spark.createDataFrame(lists, "list_id long, tickers array<string>"))
+    expected = [(i, f"u{i}", 3) for i in range(600)] + [(900, f"long{i}", 3) for i in range(3)] + [(901, "long0", 1), (901, "long1", 1), (903, "long1", 12)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_components_follow_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
