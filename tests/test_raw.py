@@ -6,9 +6,11 @@ import glob
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from snapline.__main__ import main
+from snapline.plans.raw import sorted_documents
 
 OK = {"timestamp": "2024-06-03T06:50:00Z", "error_code": "0", "elapsed": 1, "credit_count": 1}
 MEMBERS = [{"id": i, "name": f"Coin {i}", "symbol": f"C{i}", "url": f"u{i}", "weight": 50.0} for i in (1, 2)]
@@ -60,3 +62,16 @@ def test_raw_files_reach_the_warehouse_and_exports(spark, scratch, capsys):
     refused = spark.read.parquet(f"{scratch}/out/quarantine/raw").select(F.element_at(F.split("path", "/"), -1), "reject_reason")
     assert sorted(map(tuple, refused.collect())) == [("index_daily_2024-06-03T0650_b.json", "invalid_json"), ("notes.json", "unknown_feed")]
     assert glob.glob(f"{scratch}/out/exports/news_csv/part-*") and glob.glob(f"{scratch}/out/exports/index_history/week_start=*")
+
+
+def test_long_documents_lie_in_short_row_groups(spark):
+    """A task reads a row group at a time, so a file of long pages must not be one group."""
+    # Random digits, made up for the test, stand for megabytes of articles.
+    digits = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40_000)), lambda i: F.sha2((F.col("id") * 50_000 + i).cast("string"), 256)), "")
+    name = F.concat(F.lit("s3a://landing/news/daily/news_"), F.col("id"), F.lit(".json"))
+    pages = spark.range(12, numPartitions=1).select(
+        name.alias("path"), F.lit("2024-03-01").cast("timestamp").alias("modified_at"), F.concat(F.lit('{"items": "'), digits, F.lit('"}')).alias("body")
+    )
+    docs = sorted_documents(spark, pages)
+    groups = [pq.ParquetFile(file.removeprefix("file://")).metadata for file in docs.inputFiles()]
+    assert docs.where("whole").count() == 12 and all(m.row_group(i).num_rows < 12 for m in groups for i in range(m.num_row_groups))
