@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from snapline.operators.dedup import latest_landing_wins, null_safe_anti_join
+from snapline.operators.dedup import first_per_key, first_per_rare_key, latest_landing_wins, null_safe_anti_join
 from snapline.operators.reshape import index_history_rows, index_snapshot_rows, news_element_rows
 from snapline.operators.series import day_runs, neighbour_instants
 from snapline.plans import assets
@@ -155,6 +155,19 @@ def test_latest_landing_wins_with_null_keys(spark):
     assert got == {None: "new", "k": "c"}
 
 
+def test_rare_repeats_are_found_without_moving_the_other_rows(spark):
+    rows = [(i % 95 if i % 7 else None, "k", i, "text " * 50) for i in range(100)]
+    df = spark.createDataFrame(rows, "a int, b string, version int, body string")
+    latest = [F.col("version").desc()]
+    found = first_per_rare_key(df, ["a", "b"], latest)
+    assert sorted(r["version"] for r in found.collect()) == sorted(r["version"] for r in first_per_key(df, ["a", "b"], latest).collect())
+    once = first_per_rare_key(df.where("version < 7 AND a IS NOT NULL"), ["a", "b"], latest)
+    assert once.count() == 6
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Rows whose key occurs once pass an anti join with a broadcast table.
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "SortMergeJoin" not in plan
+
+
 def test_null_safe_anti_join(spark):
     new = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "k string, v int")
     old = spark.createDataFrame([(None,), ("a",)], "k string")
