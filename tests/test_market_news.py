@@ -165,3 +165,12 @@ def test_late_and_repeated_landings_give_the_same_table(spark, data_dir, scratch
     found = stream(spark, landed, f"{scratch}/table", f"{scratch}/checkpoint", max_files=2)
     once = stream(spark, f"{table_folder(data_dir, 'sf0.01')}/{table}.parquet", f"{scratch}/one-table", f"{scratch}/one-checkpoint")
     assert found.select(*keys).exceptAll(once.select(*keys)).count() == 0 and found.count() == once.count() > 50
+
+
+def test_weights_are_stored_in_few_files_a_day(spark, data_dir, scratch):
+    rows = spark.read.parquet(f"{table_folder(data_dir, 'sf0.01')}/index_docs.parquet")
+    rows.repartition(6).write.parquet(f"{scratch}/landed")
+    streams.weight_alert_stream(spark, f"{scratch}/landed", f"{scratch}/table", f"{scratch}/checkpoint")
+    stored = spark.read.parquet(f"{scratch}/table/weights")
+    files = stored.select("day", F.input_file_name().alias("file")).distinct().groupBy("day").count()
+    assert files.agg(F.max("count")).first()[0] == 1
